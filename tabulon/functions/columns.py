@@ -93,7 +93,7 @@ def parse_request_date(text: str | Column) -> Column:
         F.regexp_extract(trimmed, _DATE_TEXT, 2),
         F.regexp_extract(trimmed, _DATE_TEXT, 3),
     )
-    return F.when(matched, F.try_to_date(ymd, F.lit("yyyy-M-d")))
+    return F.when(matched, F.try_to_date(ymd, "yyyy-M-d"))
 
 
 def format_score(score: str | Column) -> Column:
@@ -102,7 +102,7 @@ def format_score(score: str | Column) -> Column:
     No exponent, no grouping, '.' as separator, sign kept (``-0.0``).  A float
     is widened to double first.  Null stays null.
     """
-    return F.format_number(_col(score).cast("double"), "0.0#####")
+    return F.call_function("format_number", _col(score).cast("double"), F.lit("0.0#####"))
 
 
 def bracketed(values: Sequence[str | Column]) -> Column:

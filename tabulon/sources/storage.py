@@ -44,9 +44,14 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def job_path(spark: SparkSession, job: str) -> str:
+    """Folder holding the runs of ``job`` under the shared root."""
+    return f"{shared_root(spark)}/tabulon/{job}"
+
+
 def run_path(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """Folder for one run of ``job`` under the shared root."""
-    return f"{shared_root(spark)}/tabulon/{job}/{run_id or new_run_id()}"
+    return f"{job_path(spark, job)}/{run_id or new_run_id()}"
 
 
 def _fs_and_path(spark: SparkSession, path: str):

@@ -59,10 +59,17 @@ def cross_validate(
     folds: int = 4,
     seed: int = 42,
     label: str = "label",
+    parallelism: int | None = None,
 ) -> tuple[CrossValidatorModel, list[dict]]:
-    """Cross-validate the pipeline over ``grid``; return the model and the grid points."""
+    """Cross-validate the pipeline over ``grid``; return the model and the grid points.
+
+    Fold fits are independent Spark jobs; ``parallelism`` (default: one per
+    fold and grid point, at most 8) submits them together so that small fits
+    share the cluster instead of queueing.  Results do not depend on it.
+    """
     pipeline, forest = forest_pipeline(label, seed)
     maps = param_grid(forest, grid)
+    parallelism = parallelism or max(1, min(8, folds * len(maps)))
     cv = CrossValidator(
         estimator=pipeline,
         estimatorParamMaps=maps,
@@ -70,6 +77,7 @@ def cross_validate(
         numFolds=folds,
         foldCol="fold",
         seed=seed,
+        parallelism=parallelism,
     )
     model = cv.fit(rows.withColumn("fold", fold_column(key, folds, seed)))
     points = [{p.name: v for p, v in m.items()} for m in maps]

@@ -16,7 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulon.operators.ranking import score_order, top_k
+from tabulon.operators.ranking import IN_MEMORY_TOP_K, score_order, top_k, top_k_ranked
 from tabulon.sources.storage import shared_root
 
 
@@ -43,15 +43,23 @@ def share_of_positives(label: str = "target") -> Column:
 
 
 def precision_at_k(
-    joined: DataFrame, k: int, order: Sequence[Column] | None = None, label: str = "target"
+    joined: DataFrame,
+    k: int,
+    order: Sequence[Column] | None = None,
+    label: str = "target",
+    in_memory_limit: int = IN_MEMORY_TOP_K,
 ) -> DataFrame:
     """Share of positives among the first ``k`` rows under ``order``: one row."""
     order = order or score_order(label=label)
-    return top_k(joined, order, k).agg(share_of_positives(label).alias("precision"))
+    return top_k(joined, order, k, in_memory_limit).agg(share_of_positives(label).alias("precision"))
 
 
 def precision_at_k_curve(
-    joined: DataFrame, ks: Sequence[int], order: Sequence[Column] | None = None, label: str = "target"
+    joined: DataFrame,
+    ks: Sequence[int],
+    order: Sequence[Column] | None = None,
+    label: str = "target",
+    in_memory_limit: int = IN_MEMORY_TOP_K,
 ) -> DataFrame:
     """Precision at several cut-offs from a single top-K pass.
 
@@ -63,7 +71,7 @@ def precision_at_k_curve(
     if min(ks) < 0:
         raise ValueError("cut-offs must be at least 0")
     order = order or score_order(label=label)
-    top = top_k(joined, order, max(ks)).withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
+    top = top_k_ranked(joined, order, max(ks), rank_col="_pos", in_memory_limit=in_memory_limit)
     structs = []
     for k in ks:
         inside = F.col("_pos") <= k

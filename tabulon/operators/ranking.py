@@ -1,9 +1,16 @@
 """Orderings and top-K selection.
 
-A top-K is written as ``orderBy(...).limit(k)`` so that Spark plans it as
-``TakeOrderedAndProject``: every task keeps only its own best K rows and a
-single task merges those partial lists.  Memory is bounded by K, not by the
-table, and no full sort of the input happens.
+A top-K up to :data:`IN_MEMORY_TOP_K` rows is written as
+``orderBy(...).limit(k)`` so that Spark plans it as ``TakeOrderedAndProject``:
+every task keeps only its own best K rows and a single task merges those
+lists, so memory is bounded by K and the input is never fully sorted.
+
+A larger K would make that one task hold K rows.  Beyond the limit the rows
+are ranked instead: a range-partitioned global sort (pinned by a reliable
+checkpoint so the ranges cannot change between passes), per-partition row
+counts turned into offsets, and each row's rank = its partition's offset plus
+its position inside the partition.  Every step is distributed; only one row
+per partition reaches a broadcast.
 """
 
 from __future__ import annotations
@@ -13,6 +20,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.sources.storage import shared_root
+
+# Largest K taken with the bounded-memory top-K plan.
+IN_MEMORY_TOP_K = 1_000_000
+
 
 def score_order(
     score: str = "score",
@@ -31,18 +43,47 @@ def score_order(
     return order
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "_rank") -> DataFrame:
+    """Every row of ``df`` with its 1-based position under ``order``.
+
+    The sort is range-partitioned across the cluster and checkpointed to the
+    shared folder, so partition ``p`` holds the ``p``-th range, in order, on
+    every later pass.
+    """
+    shared_root(df.sparkSession)
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    tagged = ordered.select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    )
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_pid", F.coalesce(before, F.lit(0)).alias("_before"))
+    inside = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    ranked = tagged.join(F.broadcast(offsets), "_pid").withColumn(rank_col, F.col("_before") + inside + 1)
+    return ranked.drop("_pid", "_mid", "_before")
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int, in_memory_limit: int = IN_MEMORY_TOP_K) -> DataFrame:
     """The first ``k`` rows of ``df`` under ``order`` (all rows if fewer)."""
     if k < 0:
         raise ValueError("k must be at least 0")
-    return df.orderBy(*order).limit(k)
+    if k <= in_memory_limit:
+        return df.orderBy(*order).limit(k)
+    return global_rank(df, order).where(F.col("_rank") <= k).drop("_rank")
 
 
-def top_k_ranked(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
+def top_k_ranked(
+    df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank", in_memory_limit: int = IN_MEMORY_TOP_K
+) -> DataFrame:
     """Top ``k`` rows with their 1-based rank under ``order``.
 
-    The rank window runs over the at most ``k`` rows left by the limit, so its
-    single partition is bounded by the parameter, not by the data.
+    For a bounded K the rank window runs over the at most ``k`` rows left by
+    the limit, so its single partition is bounded by the parameter.
     """
-    top = top_k(df, order, k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_col), *df.columns)
+    if k < 0:
+        raise ValueError("k must be at least 0")
+    if k <= in_memory_limit:
+        top = df.orderBy(*order).limit(k)
+        return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_col), *df.columns)
+    ranked = global_rank(df, order, "_rank").where(F.col("_rank") <= k)
+    return ranked.select(F.col("_rank").cast("int").alias(rank_col), *df.columns)

@@ -134,3 +134,21 @@ def test_deciles_empty_input(spark):
     df = spark.createDataFrame([(None,)], "score double")
     rows = ev.approx_quantiles(df, "score", [0.1, 0.5]).collect()
     assert [(r.quantile, r.score) for r in rows] == [(0.1, None), (0.5, None)]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_large_k_path_matches_in_memory_path(spark, request, folder):
+    from tabulon.operators.ranking import score_order, top_k_ranked
+
+    tables_dir = request.getfixturevalue(folder)
+    joined = plans._joined(spark, tables_dir)
+    for k in (1, 37, 100000):
+        small = ev.precision_at_k(joined, k).collect()
+        ranked = ev.precision_at_k(joined, k, in_memory_limit=0).collect()
+        assert small == ranked, k
+    curve = ev.precision_at_k_curve(joined, [5, 50, 500], in_memory_limit=0).orderBy("k").collect()
+    assert curve == ev.precision_at_k_curve(joined, [5, 50, 500]).orderBy("k").collect()
+    scored = spark.read.parquet(f"{tables_dir}/scored_population.parquet")
+    a = top_k_ranked(scored, score_order(), 300).collect()
+    b = top_k_ranked(scored, score_order(), 300, in_memory_limit=0).orderBy("rank").collect()
+    assert a == b

@@ -160,3 +160,22 @@ def test_keyed_totals_scan_two_columns(spark, scratch, small_dir):
     rows = KeyedTable(spark, root).read(columns=["quantity", "unit_price"])
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<quantity:int,unit_price:double>" in plan
+
+
+def test_merge_shuffles_only_the_batch(spark, scratch, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/invoice_lines.parquet")
+    clean = sales.clean_sales(raw)
+    table = KeyedTable(spark, os.path.join(scratch, "t"), buckets=4)
+    table.load(clean.where("source_file < 'by-day/2023-06-01.csv'"))
+    stored = table.read()
+    batch = table._bucketed(table._winners(clean.where("source_file >= 'by-day/2023-06-01.csv'")), 4)
+    joined = stored.join(batch.select(*table.keys), list(table.keys), "left_anti")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Bucketed: true" in plan
+    # one exchange: the batch's; the stored side is read bucket by bucket
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -174,8 +174,9 @@ def test_merge_shuffles_only_the_batch(spark, scratch, small_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = joined._jdf.queryExecution().executedPlan().toString()
+        batch_plan = batch.select(*table.keys)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "Bucketed: true" in plan
-    # one exchange: the batch's; the stored side is read bucket by bucket
-    assert plan.count("Exchange hashpartitioning") == 1
+    # the join adds no exchange: the stored side is read bucket by bucket
+    assert plan.count("Exchange") == batch_plan.count("Exchange")

@@ -102,6 +102,16 @@ FROM scored_population
 GROUP BY request_date
 """
 
+HOLDOUT_COVERAGE_SQL = """
+WITH k AS (SELECT DISTINCT msisdn_hash, request_date FROM scored_population)
+SELECT h.request_date, count(*) AS holdout_rows, count(k.msisdn_hash) AS scored,
+       count(*) - count(k.msisdn_hash) AS unscored,
+       CAST(count(k.msisdn_hash) AS DOUBLE) / count(*) AS coverage
+FROM holdout_population h
+LEFT JOIN k ON h.msisdn_hash = k.msisdn_hash AND h.request_date = k.request_date
+GROUP BY h.request_date
+"""
+
 TOP_SCORES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY {_ORDER_SQL}) AS INTEGER) AS rank,
        msisdn_hash, request_date, score, target
@@ -177,3 +187,22 @@ def top_scores(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame
     """The K best-scored rows with their rank."""
     scored = read_table(spark, tables_dir, SCORED).select("msisdn_hash", "request_date", "score", "target")
     return top_k_ranked(scored, score_order(), k)
+
+
+def holdout_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request date: hold-out rows, how many have a score, how many do not.
+
+    A hold-out row without a score silently leaves every precision-at-K
+    figure; this shows how many do.  The scored keys are deduplicated first,
+    so a key scored twice cannot multiply hold-out rows.
+    """
+    keys = ["msisdn_hash", "request_date"]
+    scored_keys = read_table(spark, tables_dir, SCORED).select(*keys).distinct().withColumn("_hit", F.lit(1))
+    holdout = read_table(spark, tables_dir, HOLDOUT).select(*keys)
+    joined = holdout.join(scored_keys, keys, "left")
+    return joined.groupBy("request_date").agg(
+        F.count(F.lit(1)).alias("holdout_rows"),
+        F.count("_hit").alias("scored"),
+        (F.count(F.lit(1)) - F.count("_hit")).alias("unscored"),
+        (F.count("_hit") / F.count(F.lit(1))).alias("coverage"),
+    )

@@ -15,7 +15,7 @@ paths.  The SQL constants state the exact results over ``invoice_lines``.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import (
@@ -112,6 +112,19 @@ FROM c, t
 QUALIFY rank <= 20
 """
 
+SALES_ARRIVAL_LAG_SQL = r"""
+WITH d AS (
+  SELECT datediff('day',
+           CAST(coalesce(try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S'),
+                         try_strptime(invoice_date, '%m/%d/%Y %H:%M')) AS DATE),
+           CAST(try_strptime(regexp_extract(source_file, '(\d{4}-\d{2}-\d{2})\.csv$', 1), '%Y-%m-%d') AS DATE))
+         AS lag_days
+  FROM invoice_lines)
+SELECT CAST(lag_days AS INTEGER) AS lag_days, count(*) AS rows,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM invoice_lines) AS share
+FROM d GROUP BY lag_days
+"""
+
 _WS = r"[ \t\n\x0B\f\r]"
 DESCRIPTION_FIRST_TOKENS_SQL = rf"""
 SELECT description,
@@ -325,3 +338,30 @@ def description_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and containing-row counts of every word in clean descriptions."""
     clean = clean_sales(read_table(spark, tables_dir, INVOICE_LINES), keep_source=False)
     return token_counts(clean, "description")
+
+
+def invoice_day(text: str = "invoice_date"):
+    """The calendar day of an invoice time written ``YYYY-MM-DD HH:MM:SS`` or ``M/D/YYYY H:MM``."""
+    c = F.col(text)
+    return F.to_date(
+        F.coalesce(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")), F.try_to_timestamp(c, F.lit("M/d/yyyy H:mm")))
+    )
+
+
+def file_day(source: str = "source_file"):
+    """The day a daily file stands for, read from its ``YYYY-MM-DD.csv`` name."""
+    return F.try_to_date(F.regexp_extract(F.col(source), r"(\d{4}-\d{2}-\d{2})\.csv$", 1), "yyyy-MM-dd")
+
+
+def sales_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows by days between the invoice day and the day of the file that brought them.
+
+    Shows how late lines arrive, which bounds how far back a merge of a new
+    daily file reaches.  Rows whose invoice time cannot be read form the null
+    group.  ``share`` is the group's part of all rows.
+    """
+    raw = read_table(spark, tables_dir, INVOICE_LINES)
+    lag = F.datediff(file_day(), invoice_day()).cast("int")
+    per_lag = raw.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy(F.lit(0)))
+    return per_lag.select("lag_days", "rows", (F.col("rows") / total).alias("share"))

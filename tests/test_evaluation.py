@@ -20,6 +20,7 @@ EXACT = [
     (plans.hard_prediction_auc, plans.HARD_PREDICTION_AUC_SQL),
     (plans.target_rate_by_date, plans.TARGET_RATE_BY_DATE_SQL),
     (plans.top_scores, plans.TOP_SCORES_SQL),
+    (plans.holdout_coverage, plans.HOLDOUT_COVERAGE_SQL),
 ]
 
 

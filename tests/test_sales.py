@@ -29,6 +29,7 @@ EXACT = [
     (sales.description_first_tokens, sales.DESCRIPTION_FIRST_TOKENS_SQL),
     (sales.first_tokens_stage, sales.DESCRIPTION_FIRST_TOKENS_SQL),
     (sales.description_token_counts, sales.DESCRIPTION_TOKEN_COUNTS_SQL),
+    (sales.sales_arrival_lag, sales.SALES_ARRIVAL_LAG_SQL),
 ]
 
 

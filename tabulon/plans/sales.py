@@ -15,6 +15,7 @@ paths.  The SQL constants state the exact results over ``invoice_lines``.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -182,9 +183,17 @@ def merge_sales_file(spark: SparkSession, file_path: str, table_root: str) -> Da
     return table.rows()
 
 
+# The line-total statement as a reusable SQL stage over the input table.
+LINE_TOTAL_STATEMENT = "SELECT CAST(quantity AS DOUBLE) * CAST(unit_price AS DOUBLE) AS line_total FROM __THIS__"
+
+
 def line_totals(rows: DataFrame) -> DataFrame:
-    """One ``line_total`` (quantity times unit price) per row; nothing is summed."""
-    return rows.select(line_total().alias("line_total"))
+    """One ``line_total`` (quantity times unit price) per row; nothing is summed.
+
+    Written as a ``SQLTransformer`` stage, so the same statement can sit in a
+    saved pipeline; Spark plans it like any projection.
+    """
+    return SQLTransformer(statement=LINE_TOTAL_STATEMENT).transform(rows)
 
 
 def write_line_totals(spark: SparkSession, totals: DataFrame, out_path: str) -> DataFrame:

@@ -181,3 +181,12 @@ def test_merge_shuffles_only_the_batch(spark, scratch, small_dir):
     assert "Bucketed: true" in plan
     # the join adds no exchange: the stored side is read bucket by bucket
     assert plan.count("Exchange") == batch_plan.count("Exchange")
+
+
+def test_read_format_prunes_columns(spark, small_dir):
+    from tabulon.sources.tables import read_format
+
+    df = read_format(spark, "parquet", {"path": f"{small_dir}/invoice_lines.parquet"}, ["quantity", "unit_price"])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<quantity:int,unit_price:double>" in plan
+    assert df.count() > 0

@@ -9,6 +9,7 @@ in.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -22,8 +23,20 @@ from tabulon.functions.vectors import class_sum, to_array
 TRAINER_SETTINGS = {"numTrees": 40, "maxBins": 40, "maxDepth": 5, "featureSubsetStrategy": "all", "seed": 42}
 
 
-def stable_layout(df: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Hash-partition on a unique ``key`` and sort inside partitions, for repeatable fits."""
+# Target rows per training partition: about 40 MB of 16-slot rows.
+ROWS_PER_PARTITION = 500_000
+
+
+def stable_layout(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partition on a unique ``key`` and sort inside partitions, for repeatable fits.
+
+    Without ``partitions`` the count follows the row count (one partition per
+    :data:`ROWS_PER_PARTITION` rows), so the same input always gets the same
+    layout, small inputs are not spread over many near-empty tasks, and large
+    inputs spread over as many partitions as they need.
+    """
+    if partitions is None:
+        partitions = max(1, math.ceil(df.count() / ROWS_PER_PARTITION))
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 

@@ -94,8 +94,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return stable_layout(_rows(spark, tables_dir), "id", partitions)
+    return stable_layout(_rows(spark, tables_dir), "id")
 
 
 def forest_cv_tuning(spark: SparkSession, tables_dir: str, folds: int = 4, seed: int = 42) -> DataFrame:

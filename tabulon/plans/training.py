@@ -57,10 +57,6 @@ def tables_run_id(tables_dir: str) -> str:
     return "tables-" + hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def slot_table(spark: SparkSession, tables_dir: str) -> list[tuple[int, str, str]]:
     """The slot names, one entry per vector slot (a fixed-width table)."""
     return [(r.slot, r.name, r.attr_group) for r in read_table(spark, tables_dir, FEATURE_SLOTS).collect()]
@@ -87,7 +83,7 @@ def training_frame(spark: SparkSession, tables_dir: str, named: bool = False) ->
 
 def _train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = training_frame(spark, tables_dir).where(F.col("segment") == TRAIN_SEGMENT)
-    return rf.stable_layout(train, "mapping_id", _partitions(spark))
+    return rf.stable_layout(train, "mapping_id")
 
 
 def segment_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulon.operators.ranking import IN_MEMORY_TOP_K, score_order, top_k, top_k_ranked
+from tabulon.operators.ranking import IN_MEMORY_TOP_K, global_rank, ntile_of_rank, score_order, top_k, top_k_ranked
 from tabulon.sources.storage import shared_root
 
 
@@ -111,6 +111,40 @@ def precision_at_k_per_group(
     return kept.groupBy(group).agg(F.count(F.lit(1)).alias("kept"), share_of_positives(label).alias("precision"))
 
 
+def lift_by_rank_group(
+    joined: DataFrame,
+    groups: int = 10,
+    order: Sequence[Column] | None = None,
+    label: str = "target",
+    group_col: str = "decile",
+) -> DataFrame:
+    """Rows, positives, positive rate and lift of each rank group (deciles by default).
+
+    Rows are ranked across the cluster (range-partitioned sort, no single
+    task), cut into ``groups`` groups of near-equal size like SQL ``ntile``,
+    and aggregated; lift is a group's rate over the rate of all rows.
+    """
+    if groups < 1:
+        raise ValueError("groups must be at least 1")
+    order = order or score_order(label=label)
+    ranked = global_rank(joined, order)
+    total = ranked.count()
+    grouped = ranked.withColumn(group_col, ntile_of_rank(F.col("_rank"), F.lit(total), groups))
+    per = grouped.groupBy(group_col).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col(label) == 1, 1)).alias("positives"),
+        F.count(F.col(label)).alias("_labelled"),
+    )
+    everything = Window.partitionBy(F.lit(0))
+    rate = F.try_divide(F.col("positives").cast("double"), F.col("_labelled").cast("double"))
+    base = F.try_divide(
+        F.sum("positives").over(everything).cast("double"), F.sum("_labelled").over(everything).cast("double")
+    )
+    return per.select(
+        group_col, "rows", "positives", rate.alias("rate"), F.try_divide(rate, base).alias("lift")
+    )
+
+
 def approx_precision_at_k(
     joined: DataFrame, k: int, score: str = "score", label: str = "target", relative_error: float = 0.001
 ) -> DataFrame:

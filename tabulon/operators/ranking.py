@@ -63,6 +63,21 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "_rank")
     return ranked.drop("_pid", "_mid", "_before")
 
 
+def ntile_of_rank(rank: Column, total: Column, groups: int) -> Column:
+    """Group number 1..``groups`` of a 1-based ``rank`` among ``total`` rows, as SQL ``ntile``.
+
+    Groups differ in size by at most one row, the larger groups first.
+    """
+    q = F.floor(total / groups)
+    r = total - q * groups
+    big = r * (q + 1)
+    return (
+        F.when(rank <= big, F.floor((rank - 1) / (q + 1)) + 1)
+        .otherwise(r + F.floor((rank - big - 1) / q) + 1)
+        .cast("int")
+    )
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, in_memory_limit: int = IN_MEMORY_TOP_K) -> DataFrame:
     """The first ``k`` rows of ``df`` under ``order`` (all rows if fewer)."""
     if k < 0:

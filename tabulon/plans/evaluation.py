@@ -112,6 +112,18 @@ LEFT JOIN k ON h.msisdn_hash = k.msisdn_hash AND h.request_date = k.request_date
 GROUP BY h.request_date
 """
 
+SCORE_LIFT_BY_DECILE_SQL = f"""
+WITH joined AS ({_JOINED_SQL}),
+ordered AS (SELECT *, ntile(10) OVER (ORDER BY {_ORDER_SQL}) AS decile FROM joined),
+d AS (SELECT decile, count(*) AS rows, count(*) FILTER (WHERE target = 1) AS positives, count(target) AS labelled
+      FROM ordered GROUP BY decile),
+t AS (SELECT CAST(sum(positives) AS DOUBLE) / NULLIF(sum(labelled), 0) AS base FROM d)
+SELECT CAST(decile AS INTEGER) AS decile, rows, positives,
+       CAST(positives AS DOUBLE) / NULLIF(labelled, 0) AS rate,
+       (CAST(positives AS DOUBLE) / NULLIF(labelled, 0)) / NULLIF(t.base, 0) AS lift
+FROM d CROSS JOIN t
+"""
+
 TOP_SCORES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY {_ORDER_SQL}) AS INTEGER) AS rank,
        msisdn_hash, request_date, score, target
@@ -206,3 +218,8 @@ def holdout_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.count(F.lit(1)) - F.count("_hit")).alias("unscored"),
         (F.count("_hit") / F.count(F.lit(1))).alias("coverage"),
     )
+
+
+def score_lift_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive rate and lift of each score decile of the hold-out rows (best scores first)."""
+    return ev.lift_by_rank_group(_joined(spark, tables_dir), groups=10)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabulon.operators import evaluation as ev
@@ -21,6 +22,7 @@ EXACT = [
     (plans.target_rate_by_date, plans.TARGET_RATE_BY_DATE_SQL),
     (plans.top_scores, plans.TOP_SCORES_SQL),
     (plans.holdout_coverage, plans.HOLDOUT_COVERAGE_SQL),
+    (plans.score_lift_by_decile, plans.SCORE_LIFT_BY_DECILE_SQL),
 ]
 
 
@@ -153,3 +155,14 @@ def test_large_k_path_matches_in_memory_path(spark, request, folder):
     a = top_k_ranked(scored, score_order(), 300).collect()
     b = top_k_ranked(scored, score_order(), 300, in_memory_limit=0).orderBy("rank").collect()
     assert a == b
+
+
+@pytest.mark.parametrize("total", [1, 7, 10, 23, 100])
+def test_ntile_of_rank_matches_sql_ntile(spark, total):
+    from tabulon.operators.ranking import ntile_of_rank
+
+    df = spark.range(1, total + 1).select(
+        ntile_of_rank(F.col("id"), F.lit(total), 10).alias("g"),
+        F.ntile(10).over(Window.orderBy("id")).alias("want"),
+    )
+    assert all(r.g == r.want for r in df.collect())

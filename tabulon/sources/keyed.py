@@ -33,6 +33,8 @@ from tabulon.sources.storage import list_subfolders, path_exists
 
 _FOLDER = re.compile(r"^v(\d{12})(?:-b(\d+))?$")
 CATALOG_NAMESPACE = "tabulon_keyed"
+# Session setting naming the bucket count of new keyed tables.
+BUCKETS_SETTING = "spark.tabulon.keyedTable.buckets"
 
 
 def pick_winners(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -50,9 +52,10 @@ def pick_winners(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 class KeyedTable:
     """A versioned table keyed on ``keys``, stored under ``root``.
 
-    ``buckets`` sets the bucket count of a new table (default: the session's
-    shuffle partition count); an existing table keeps the count it was
-    written with.  ``buckets=0`` stores plain, unbucketed Parquet.
+    ``buckets`` sets the bucket count of a new table; by default it is the
+    session setting :data:`BUCKETS_SETTING` or, failing that, the shuffle
+    partition count.  An existing table keeps the count it was written with.
+    ``buckets=0`` stores plain, unbucketed Parquet.
     """
 
     def __init__(
@@ -71,7 +74,9 @@ class KeyedTable:
         self.columns = tuple(columns)
         self.version_col = version_col
         self.order = (version_col, *tie_order)
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if buckets is None else buckets
+        if buckets is None:
+            buckets = int(spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
+        self.buckets = buckets
 
     # ------------------------------------------------------------ layout
 

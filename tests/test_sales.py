@@ -190,3 +190,20 @@ def test_read_format_prunes_columns(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<quantity:int,unit_price:double>" in plan
     assert df.count() > 0
+
+
+def test_bucket_count_setting_and_persistence(spark, scratch):
+    from tabulon.sources.keyed import BUCKETS_SETTING
+
+    rows = spark.createDataFrame([_row(), _row(invoice_no="101")], SALES_SCHEMA).withColumn("source_file", F.lit("f"))
+    spark.conf.set(BUCKETS_SETTING, "3")
+    try:
+        table = KeyedTable(spark, os.path.join(scratch, "t"))
+        table.load(rows)
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+    assert table.bucket_count() == 3
+    # a later session setting does not change an existing table's layout
+    again = KeyedTable(spark, os.path.join(scratch, "t"), buckets=5)
+    again.merge(rows.withColumn("source_file", F.lit("g")))
+    assert again.bucket_count() == 3 and again.rows().count() == 2

@@ -156,3 +156,38 @@ def test_cross_validated_forest(spark, mid_dir):
     _, n = duck_rows(mid_dir, f"SELECT count(*) FROM ({measurements.POSITIVE_LABEL_ROWS_SQL})")
     assert len(tuned) == n[0][0]
     assert all(r.raw_prediction_sum == pytest.approx(20.0) and r.probability_sum == pytest.approx(1.0) for r in tuned)
+
+
+def test_encoding_edge_cases(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import vector_to_array
+
+    from tabulon.ml.measurements import category_index, indexer, one_hot
+
+    rows = spark.createDataFrame([(1, "b"), (2, "a"), (3, "NA"), (4, "NA")], "id long, st22_f545 string")
+    index = {r.category: (r.rows, r.code_index) for r in category_index(rows).collect()}
+    assert index == {"NA": (2, 0.0), "a": (1, 1.0), "b": (1, 2.0)}
+    model = Pipeline(stages=[indexer(), one_hot()]).fit(rows)
+    encoded = model.transform(rows).select("id", vector_to_array("encoded").alias("e"))
+    got = {r.id: r.e for r in encoded.collect()}
+    assert got == {1: [0.0, 0.0], 2: [0.0, 1.0], 3: [1.0, 0.0], 4: [1.0, 0.0]}
+    unseen = spark.createDataFrame([(5, "zz"), (6, None), (7, "a")], "id long, st22_f545 string")
+    assert [r.id for r in model.transform(unseen).collect()] == [7]
+
+
+def test_tsv_cells(spark):
+    from tabulon.sources.files import parse_delimited
+
+    # made-up lines covering each kind of bad cell
+    lines = ["1.0\t2.0\t3.0", "", "   ", "1.0\tNA\t5", "1.0\t0,5\t4.0\r", "1.0\t2.5", "1\t-2.\t.5\t9", "1e5\t2\t3"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [tuple(r) for r in parse_delimited(df, "dummy double, x double, y double").collect()]
+    assert got == [
+        (1.0, 2.0, 3.0),
+        (None, None, None),
+        (1.0, None, 5.0),
+        (1.0, None, 4.0),
+        (1.0, 2.5, None),
+        (1.0, -2.0, 0.5),
+        (None, 2.0, 3.0),
+    ]

@@ -126,6 +126,15 @@ SELECT CAST(lag_days AS INTEGER) AS lag_days, count(*) AS rows,
 FROM d GROUP BY lag_days
 """
 
+CUSTOMER_RFM_SQL = f"""
+SELECT customer_id,
+       max(CAST(coalesce(try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S'),
+                         try_strptime(invoice_date, '%m/%d/%Y %H:%M')) AS DATE)) AS last_invoice_day,
+       count(DISTINCT invoice_no) AS invoices, count(*) AS lines, sum(quantity * unit_price) AS spend
+FROM ({SALES_KEYED_TABLE_SQL})
+GROUP BY customer_id
+"""
+
 _WS = r"[ \t\n\x0B\f\r]"
 DESCRIPTION_FIRST_TOKENS_SQL = rf"""
 SELECT description,
@@ -374,3 +383,21 @@ def sales_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_lag = raw.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy(F.lit(0)))
     return per_lag.select("lag_days", "rows", (F.col("rows") / total).alias("share"))
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and spend per customer over the keyed sales table.
+
+    One row per customer: the last invoice day (null when no invoice time of
+    theirs can be read), distinct invoices, table rows and the sum of line
+    totals (cancellations count negative).  The group-by combines on the map
+    side, so a customer with most of the rows costs one partial row per task.
+    """
+    _, table = _keyed_from_lines(spark, tables_dir, "customer_rfm")
+    rows = table.read(columns=["invoice_no", "quantity", "invoice_date", "unit_price", "customer_id"])
+    return rows.groupBy("customer_id").agg(
+        F.max(invoice_day()).alias("last_invoice_day"),
+        F.count_distinct("invoice_no").alias("invoices"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(line_total()).alias("spend"),
+    )

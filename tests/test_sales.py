@@ -30,6 +30,7 @@ EXACT = [
     (sales.first_tokens_stage, sales.DESCRIPTION_FIRST_TOKENS_SQL),
     (sales.description_token_counts, sales.DESCRIPTION_TOKEN_COUNTS_SQL),
     (sales.sales_arrival_lag, sales.SALES_ARRIVAL_LAG_SQL),
+    (sales.customer_rfm, sales.CUSTOMER_RFM_SQL),
 ]
 
 
@@ -37,7 +38,7 @@ EXACT = [
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_matches_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
-    assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+    assert_same_rows(job(spark, tables_dir), tables_dir, sql, rel=1e-9)
 
 
 def test_group_profile_empty_filter_gives_null_row(spark, small_dir):

@@ -206,14 +206,20 @@ class KeyedTable:
         if base is None:
             return self._write(winners, version, buckets)
         stored = self.read(base)
-        keys = winners.select(*self.keys)
-        untouched = stored.join(keys, list(self.keys), "left_anti")
-        if batch_wins:
-            fresh = winners
-        else:
-            rivals = stored.join(keys, list(self.keys), "left_semi")
-            fresh = self._bucketed(pick_winners(rivals.unionByName(winners), self.keys, self.order), buckets)
-        return self._write(untouched.unionByName(fresh), version, buckets)
+        # The batch's winners feed the joins and the union: keep them (batch-sized)
+        # for the duration of the write instead of recomputing them from the source.
+        winners = winners.persist()
+        try:
+            keys = winners.select(*self.keys)
+            untouched = stored.join(keys, list(self.keys), "left_anti")
+            if batch_wins:
+                fresh = winners
+            else:
+                rivals = stored.join(keys, list(self.keys), "left_semi")
+                fresh = self._bucketed(pick_winners(rivals.unionByName(winners), self.keys, self.order), buckets)
+            return self._write(untouched.unionByName(fresh), version, buckets)
+        finally:
+            winners.unpersist()
 
     def merge(self, batch: DataFrame, version: int | None = None) -> int:
         """Upsert ``batch``: its row replaces the stored row of every key it holds.

@@ -48,10 +48,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "_rank")
 
     The sort is range-partitioned across the cluster and checkpointed to the
     shared folder, so partition ``p`` holds the ``p``-th range, in order, on
-    every later pass.
+    every later pass.  A seeded random last key lets the range partitioner
+    split a large group of identical rows over several tasks; identical rows
+    are interchangeable, so no rank-based result changes.
     """
     shared_root(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = df.orderBy(*order, F.rand(seed=17)).checkpoint(eager=True)
     tagged = ordered.select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
     )

@@ -166,3 +166,22 @@ def test_ntile_of_rank_matches_sql_ntile(spark, total):
         F.ntile(10).over(Window.orderBy("id")).alias("want"),
     )
     assert all(r.g == r.want for r in df.collect())
+
+
+def test_global_rank_spreads_identical_rows(spark):
+    from tabulon.operators.ranking import global_rank, score_order
+
+    # a third of the rows are copies of one row
+    copies = [("hot", None, 0.5, 1)] * 3000
+    others = [(f"k{i}", None, i / 6000.0, i % 2) for i in range(6000)]
+    df = spark.createDataFrame(copies + others, "msisdn_hash string, request_date date, score double, target int")
+    # tiny data would otherwise be coalesced into one partition
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = global_rank(df.repartition(8), score_order())
+        sizes = [r[1] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(sizes) < 3000
+    ranks = sorted(r._rank for r in ranked.select("_rank").collect())
+    assert ranks == list(range(1, 9001))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.vectors import to_array
 from tabulon.ml import regression as lsq
 from tabulon.sources.files import PLAIN_DECIMAL, parse_delimited, write_run_parquet
-from tabulon.sources.storage import job_path, new_run_id, run_path
+from tabulon.sources.storage import job_path, new_run_id, path_exists, tables_run_id
 from tabulon.sources.tables import read_table
 
 POINT_LINES = "point_lines"
@@ -74,8 +74,13 @@ def fit_and_save(spark: SparkSession, points: DataFrame, path: str) -> PipelineM
 
 
 def _fit(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, PipelineModel]:
+    """Usable points and the ``y ~ x`` pipeline saved for these tables (fitted once per run)."""
     points = read_points(spark, tables_dir)
-    model = fit_and_save(spark, points, f"{run_path(spark, 'formula_regression')}/model")
+    path = f"{job_path(spark, 'formula_regression')}/{tables_run_id(tables_dir)}"
+    if path_exists(spark, f"{path}/metadata"):
+        model = PipelineModel.load(path)
+    else:
+        model = fit_and_save(spark, points, path)
     return usable_points(points), model
 
 
@@ -93,23 +98,30 @@ def formula_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def formula_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercept, slope and rows used of the least-squares line ``y ~ x``."""
-    _, model = _fit(spark, tables_dir)
+    points, model = _fit(spark, tables_dir)
     fitted = model.stages[-1]
-    row = (float(fitted.intercept), float(fitted.coefficients[0]), int(fitted.summary.numInstances))
-    return spark.createDataFrame([row], "intercept double, slope double, rows bigint")
+    return points.agg(
+        F.lit(float(fitted.intercept)).alias("intercept"),
+        F.lit(float(fitted.coefficients[0])).alias("slope"),
+        F.count(F.lit(1)).alias("rows"),
+    )
 
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Root mean squared error (over the row count) and R² of the fitted line.
 
-    Both come from the fit's training summary, which Spark computes in one
-    distributed pass over the residuals.
+    One aggregation over the residuals; the total sum of squares comes from
+    the population variance, which Spark accumulates in a numerically stable
+    way across tasks.
     """
-    _, model = _fit(spark, tables_dir)
-    summary = model.stages[-1].summary
-    return spark.createDataFrame(
-        [(float(summary.rootMeanSquaredError), float(summary.r2))], "rmse double, r2 double"
+    points, model = _fit(spark, tables_dir)
+    residual = F.col("label") - F.col("prediction")
+    stats = model.transform(points).agg(
+        F.avg(residual * residual).alias("_mse"),
+        F.sum(residual * residual).alias("_sse"),
+        (F.var_pop("label") * F.count(F.lit(1))).alias("_sst"),
     )
+    return stats.select(F.sqrt("_mse").alias("rmse"), (1 - F.try_divide(F.col("_sse"), F.col("_sst"))).alias("r2"))
 
 
 def regression_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ jobs reuse the forest trained on the same tables.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.vectors import pick_dense, pick_sparse, slot_names as read_slot_names, to_array, with_slot_names
 from tabulon.ml import forest as rf
 from tabulon.sources.files import write_run_parquet
-from tabulon.sources.storage import job_path, new_run_id, path_exists
+from tabulon.sources.storage import job_path, new_run_id, path_exists, tables_run_id
 from tabulon.sources.tables import read_table
 
 TRAINING_ROWS = "training_rows"
@@ -52,11 +51,6 @@ SELECT_SLOTS_SPARSE_SQL = (
 SLOT_NAMES_SQL = "SELECT slot, name, attr_group FROM feature_slots"
 
 
-def tables_run_id(tables_dir: str) -> str:
-    """A run name tied to the tables folder, shared by the jobs of one application."""
-    return "tables-" + hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def slot_table(spark: SparkSession, tables_dir: str) -> list[tuple[int, str, str]]:
     """The slot names, one entry per vector slot (a fixed-width table)."""
     return [(r.slot, r.name, r.attr_group) for r in read_table(spark, tables_dir, FEATURE_SLOTS).collect()]

@@ -10,6 +10,7 @@ a machine-local folder would not be visible to the executors.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
@@ -44,6 +45,11 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def tables_run_id(tables_dir: str) -> str:
+    """A run name tied to a tables folder, so jobs over the same tables share a run."""
+    return "tables-" + hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def job_path(spark: SparkSession, job: str) -> str:
     """Folder holding the runs of ``job`` under the shared root."""
     return f"{shared_root(spark)}/tabulon/{job}"

@@ -73,11 +73,11 @@ def fit_and_save(spark: SparkSession, points: DataFrame, path: str) -> PipelineM
     return model
 
 
-def _fit(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, PipelineModel]:
+def _fit(spark: SparkSession, tables_dir: str, refit: bool = False) -> tuple[DataFrame, PipelineModel]:
     """Usable points and the ``y ~ x`` pipeline saved for these tables (fitted once per run)."""
     points = read_points(spark, tables_dir)
     path = f"{job_path(spark, 'formula_regression')}/{tables_run_id(tables_dir)}"
-    if path_exists(spark, f"{path}/metadata"):
+    if not refit and path_exists(spark, f"{path}/metadata"):
         model = PipelineModel.load(path)
     else:
         model = fit_and_save(spark, points, path)
@@ -96,9 +96,13 @@ def formula_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return framed.select("label", to_array("features").alias("features"))
 
 
-def formula_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Intercept, slope and rows used of the least-squares line ``y ~ x``."""
-    points, model = _fit(spark, tables_dir)
+def formula_regression(spark: SparkSession, tables_dir: str, refit: bool = False) -> DataFrame:
+    """Intercept, slope and rows used of the least-squares line ``y ~ x``.
+
+    The pipeline is fitted and saved once per tables folder and run; ``refit``
+    fits it again and overwrites the saved one.
+    """
+    points, model = _fit(spark, tables_dir, refit)
     fitted = model.stages[-1]
     return points.agg(
         F.lit(float(fitted.intercept)).alias("intercept"),

@@ -68,7 +68,7 @@ TOKEN_CASES = [
     ("a b  ", ["a", "b"]),
     ("", [""]),
     ("   ", []),
-    ("a b", ["a b"]),
+    ("a\u00a0b", ["a\u00a0b"]),
     ("a\x0bb\x0cc", ["a", "b", "c"]),
     ("x\r\n", ["x"]),
     (None, None),

@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions.columns import SALES_KEYS, SALES_NAMES
+from tabulon.functions.columns import SALES_KEYS, SALES_NAMES, SALES_SCHEMA
 from tabulon.sources.storage import list_subfolders, path_exists
 
 _FOLDER = re.compile(r"^v(\d{12})(?:-b(\d+))?$")
@@ -55,7 +55,9 @@ class KeyedTable:
     ``buckets`` sets the bucket count of a new table; by default it is the
     session setting :data:`BUCKETS_SETTING` or, failing that, the shuffle
     partition count.  An existing table keeps the count it was written with.
-    ``buckets=0`` stores plain, unbucketed Parquet.
+    ``buckets=0`` stores plain, unbucketed Parquet.  ``schema`` declares the
+    stored columns (the table's columns plus the version column) so versions
+    are read without inference, an empty version included.
     """
 
     def __init__(
@@ -67,8 +69,10 @@ class KeyedTable:
         version_col: str = "source_file",
         tie_order: Sequence[str] = ("quantity", "unit_price", "description", "invoice_date", "customer_id", "country"),
         buckets: int | None = None,
+        schema: str = SALES_SCHEMA + ", source_file string",
     ):
         self.spark = spark
+        self.schema = schema
         self.root = root.rstrip("/")
         self.keys = tuple(keys)
         self.columns = tuple(columns)
@@ -114,10 +118,6 @@ class KeyedTable:
             return self.buckets
         return self._folders()[version][1]
 
-    def _ddl(self) -> str:
-        kinds = {f.name: f.dataType.simpleString() for f in self._schema.fields}
-        return ", ".join(f"`{c}` {kinds[c]}" for c in (*self.columns, self.version_col))
-
     def _catalog_name(self, path: str) -> str:
         digest = hashlib.sha1(path.encode()).hexdigest()[:20]
         return f"spark_catalog.{CATALOG_NAMESPACE}.kt_{digest}"
@@ -130,32 +130,32 @@ class KeyedTable:
 
     # ------------------------------------------------------------ reads
 
-    def read(self, version: int | None = None, columns: Sequence[str] | None = None) -> DataFrame | None:
-        """The stored rows of a version (the latest by default); None if empty.
+    def read(self, version: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows of a version (the latest by default); no rows before the first.
 
         A bucketed version is declared in the session catalog with its bucket
         layout, so joins and aggregations on the key use it without a shuffle.
         """
         version = self.latest() if version is None else version
         if version is None:
-            return None
+            df = self.spark.createDataFrame([], self.schema)
+            return df.select(*columns) if columns else df
         path = self.path(version)
         buckets = self.bucket_count(version)
         if buckets:
-            self._schema = self.spark.read.parquet(path).schema
             name = self._catalog_name(path)
             self._ensure_namespace()
             cluster = ", ".join(f"`{k}`" for k in self.keys)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({self._ddl()}) USING parquet "
+                f"CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING parquet "
                 f"CLUSTERED BY ({cluster}) INTO {buckets} BUCKETS LOCATION '{path}'"
             )
             df = self.spark.table(name)
         else:
-            df = self.spark.read.parquet(path)
+            df = self.spark.read.schema(self.schema).parquet(path)
         return df.select(*columns) if columns else df
 
-    def rows(self, version: int | None = None) -> DataFrame | None:
+    def rows(self, version: int | None = None) -> DataFrame:
         """The table's own columns, without the version column."""
         return self.read(version, self.columns)
 
@@ -251,5 +251,5 @@ class KeyedTable:
             f"CREATE NAMESPACE IF NOT EXISTS `{catalog}`.`{namespace}` LOCATION '{self.root}/_catalog/{namespace}.db'"
         )
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.path(version)}'")
+        self.spark.sql(f"CREATE TABLE {name} ({self.schema}) USING parquet LOCATION '{self.path(version)}'")
         return f"{catalog}.{namespace}.{table}"

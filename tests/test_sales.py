@@ -208,3 +208,15 @@ def test_bucket_count_setting_and_persistence(spark, scratch):
     again = KeyedTable(spark, os.path.join(scratch, "t"), buckets=5)
     again.merge(rows.withColumn("source_file", F.lit("g")))
     assert again.bucket_count() == 3 and again.rows().count() == 2
+
+
+def test_empty_keyed_table(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"))
+    assert table.rows().count() == 0 and table.rows().columns == list(table.columns)
+    empty = spark.createDataFrame([], SALES_SCHEMA).withColumn("source_file", F.lit("f"))
+    table.load(empty)
+    assert table.versions() == [1] and table.rows().count() == 0
+    name = table.register(namespace="empty_sales", table="sales_keyed")
+    assert spark.read.table(name).count() == 0
+    table.merge(spark.createDataFrame([_row()], SALES_SCHEMA).withColumn("source_file", F.lit("g")))
+    assert table.rows().count() == 1

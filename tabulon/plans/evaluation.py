@@ -10,8 +10,9 @@ registered under those names; the tests run them in DuckDB as a cross-check.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.operators import evaluation as ev
@@ -124,6 +125,26 @@ SELECT CAST(decile AS INTEGER) AS decile, rows, positives,
 FROM d CROSS JOIN t
 """
 
+SCORE_STABILITY_BY_DATE_SQL = """
+WITH s AS (
+  SELECT request_date,
+         CASE WHEN isnan(score) THEN 9 ELSE least(greatest(CAST(floor(score * 10) AS INTEGER), 0), 9) END AS bin
+  FROM scored_population WHERE score IS NOT NULL),
+c AS (SELECT request_date, bin, count(*) AS n FROM s GROUP BY request_date, bin),
+d AS (SELECT request_date, count(*) AS rows FROM s GROUP BY request_date),
+r AS (SELECT bin, CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM s) AS share FROM s GROUP BY bin),
+grid AS (SELECT d.request_date, d.rows, b.bin FROM d CROSS JOIN (SELECT unnest(range(10)) AS bin) b),
+x AS (
+  SELECT g.request_date, g.rows,
+         greatest(coalesce(CAST(c.n AS DOUBLE), 0) / g.rows, 1e-6) AS dp,
+         greatest(coalesce(r.share, 0), 1e-6) AS rp
+  FROM grid g
+  LEFT JOIN c ON c.request_date = g.request_date AND c.bin = g.bin
+  LEFT JOIN r ON r.bin = g.bin)
+SELECT request_date, rows, sum((dp - rp) * ln(dp / rp)) AS psi
+FROM x GROUP BY request_date, rows
+"""
+
 TOP_SCORES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY {_ORDER_SQL}) AS INTEGER) AS rank,
        msisdn_hash, request_date, score, target
@@ -223,3 +244,31 @@ def holdout_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_lift_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive rate and lift of each score decile of the hold-out rows (best scores first)."""
     return ev.lift_by_rank_group(_joined(spark, tables_dir), groups=10)
+
+
+def score_stability_by_date(
+    spark: SparkSession, tables_dir: str, bins: int = 10, floor_share: float = 1e-6
+) -> DataFrame:
+    """Population stability index of each request date's scores against all dates.
+
+    Scores fall into ``bins`` equal-width bins on [0, 1] (outside values go to
+    the end bins, NaN to the top bin).  For each date, PSI is the sum over
+    bins of ``(d - r) * ln(d / r)``, with ``d`` the date's share of the bin,
+    ``r`` the share over all dates, both floored at ``floor_share``.  Rows are
+    counted per date and bin in one partial aggregation; the all-dates shares
+    come from a window over the per-date rows (one row per date).
+    """
+    scored = read_table(spark, tables_dir, SCORED).where(F.col("score").isNotNull())
+    raw_bin = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1))
+    b = F.when(F.isnan("score"), F.lit(bins - 1)).otherwise(raw_bin).cast("int")
+    per = scored.groupBy("request_date").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count(F.when(b == i, 1)).alias(f"_c{i}") for i in range(bins)]
+    )
+    everything = Window.partitionBy(F.lit(0))
+    total = F.sum("rows").over(everything)
+    terms = []
+    for i in range(bins):
+        d = F.greatest(F.col(f"_c{i}") / F.col("rows"), F.lit(floor_share))
+        r = F.greatest(F.sum(f"_c{i}").over(everything) / total, F.lit(floor_share))
+        terms.append((d - r) * F.log(d / r))
+    return per.select("request_date", "rows", reduce(lambda a, c: a + c, terms).alias("psi"))

@@ -23,6 +23,7 @@ EXACT = [
     (plans.top_scores, plans.TOP_SCORES_SQL),
     (plans.holdout_coverage, plans.HOLDOUT_COVERAGE_SQL),
     (plans.score_lift_by_decile, plans.SCORE_LIFT_BY_DECILE_SQL),
+    (plans.score_stability_by_date, plans.SCORE_STABILITY_BY_DATE_SQL),
 ]
 
 

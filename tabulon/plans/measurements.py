@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.ml import measurements as mm
 from tabulon.ml import tuning
 from tabulon.ml.forest import scored_columns, stable_layout
-from tabulon.sources.storage import shared_root
+from tabulon.sources.storage import job_path, path_exists, tables_run_id
 from tabulon.sources.tables import read_table
 
 CODES = "measure_codes"
@@ -97,50 +98,62 @@ def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stable_layout(_rows(spark, tables_dir), "id")
 
 
-def forest_cv_tuning(spark: SparkSession, tables_dir: str, folds: int = 4, seed: int = 42) -> DataFrame:
-    """Cross-validate encode-and-forest, refit the best setting, score failed parts.
+def cross_validated(
+    spark: SparkSession, tables_dir: str, folds: int = 4, seed: int = 42, refit: bool = False
+) -> CrossValidatorModel:
+    """The cross-validated encode-and-forest model for these tables, fitted once per run.
 
-    Returns the scored rows whose label is not 0, with votes, probabilities,
-    prediction and the class sums.
+    The fitted model (best pipeline refit on all rows, plus each grid point's
+    mean fold metric) is saved under the run folder; later calls load it, so
+    the scores, the metrics and the description all come from one fit.
+    ``refit`` fits again and overwrites it.
     """
-    shared_root(spark)
+    path = f"{job_path(spark, 'forest_cv')}/{tables_run_id(tables_dir)}-folds-{folds}-seed-{seed}"
+    if not refit and path_exists(spark, f"{path}/metadata"):
+        return CrossValidatorModel.load(path)
     rows = _training(spark, tables_dir).cache()
     try:
         model, _ = tuning.cross_validate(rows, folds=folds, seed=seed)
-        scored = model.bestModel.transform(rows).where(F.col("label") != 0)
-        # Materialise in the shared folder so the cached rows can be released.
-        out = scored_columns(scored, ["id", "label"]).checkpoint(eager=True)
     finally:
         rows.unpersist()
-    return out
+    model.write().overwrite().save(path)
+    return model
+
+
+def forest_cv_tuning(
+    spark: SparkSession, tables_dir: str, folds: int = 4, seed: int = 42, refit: bool = False
+) -> DataFrame:
+    """Cross-validate encode-and-forest, refit the best setting, score failed parts.
+
+    Returns the scored rows whose label is not 0, with votes, probabilities,
+    prediction and the class sums.
+    """
+    model = cross_validated(spark, tables_dir, folds, seed, refit)
+    scored = model.bestModel.transform(_rows(spark, tables_dir)).where(F.col("label") != 0)
+    return scored_columns(scored, ["id", "label"])
 
 
 def cv_fold_metrics(spark: SparkSession, tables_dir: str, folds: int = 4, seed: int = 42) -> DataFrame:
     """Mean cross-validated ROC area of each grid setting."""
-    rows = _training(spark, tables_dir).cache()
-    try:
-        model, points = tuning.cross_validate(rows, folds=folds, seed=seed)
-    finally:
-        rows.unpersist()
-    out = [
-        (
-            int(p["numTrees"]),
-            str(p["featureSubsetStrategy"]),
-            str(p["impurity"]),
-            int(p["maxBins"]),
-            int(p["maxDepth"]),
-            float(metric),
+    model = cross_validated(spark, tables_dir, folds, seed)
+    out = []
+    for point, metric in zip(model.getEstimatorParamMaps(), model.avgMetrics):
+        p = {param.name: value for param, value in point.items()}
+        out.append(
+            (
+                int(p["numTrees"]),
+                str(p["featureSubsetStrategy"]),
+                str(p["impurity"]),
+                int(p["maxBins"]),
+                int(p["maxDepth"]),
+                float(metric),
+            )
         )
-        for p, metric in zip(points, model.avgMetrics)
-    ]
     schema = "num_trees int, subset_strategy string, impurity string, max_bins int, max_depth int, avg_auc double"
     return spark.createDataFrame(out, schema)
 
 
-def describe_model(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def describe_model(spark: SparkSession, tables_dir: str, folds: int = 4, seed: int = 42) -> DataFrame:
     """Stage kinds and the forest's five settings of the fitted measurement model."""
-    rows = _training(spark, tables_dir)
-    pipeline, forest = tuning.forest_pipeline(seed=seed)
-    point = tuning.param_grid(forest, tuning.DEFAULT_GRID)[0]
-    model = pipeline.fit(rows, point)
-    return spark.createDataFrame(tuning.describe_pipeline(model), "setting string, value string")
+    model = cross_validated(spark, tables_dir, folds, seed)
+    return spark.createDataFrame(tuning.describe_pipeline(model.bestModel), "setting string, value string")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.vectors import pick_dense, pick_sparse, slot_names as read_slot_names, to_array, with_slot_names
 from tabulon.ml import forest as rf
 from tabulon.sources.files import write_run_parquet
-from tabulon.sources.storage import job_path, new_run_id, path_exists, tables_run_id
+from tabulon.sources.storage import job_path, list_subfolders, new_run_id, path_exists, tables_run_id
 from tabulon.sources.tables import read_table
 
 TRAINING_ROWS = "training_rows"
@@ -172,24 +172,43 @@ def _mean_importance(spark: SparkSession, tables_dir: str, iterations: int) -> D
     return rf.mean_importances(runs)
 
 
+def _report_folder(spark: SparkSession, tables_dir: str, iterations: int) -> str | None:
+    """The newest stored importance report of these tables for ``iterations`` fits."""
+    base = job_path(spark, "forest_importances")
+    prefix, suffix = f"{tables_run_id(tables_dir)}-", f"-iterations-{iterations}"
+    done = [
+        name
+        for name in list_subfolders(spark, base)
+        if name.startswith(prefix) and name.endswith(suffix) and path_exists(spark, f"{base}/{name}/_SUCCESS")
+    ]
+    return f"{base}/{max(done)}" if done else None
+
+
 def forest_importance_report(spark: SparkSession, tables_dir: str, iterations: int = 1) -> DataFrame:
     """Mean forest importance per named slot over ``iterations`` fits, stored as Parquet.
 
     Fit ``i`` uses seed ``42 + i``.  The report is written to a folder named by
-    the time and the iteration count.
+    the tables, the time and the iteration count.
     """
     mean = _mean_importance(spark, tables_dir, iterations)
     names = read_table(spark, tables_dir, FEATURE_SLOTS).select("slot", F.col("name").alias("feature_name"))
     report = mean.join(names, "slot").select("feature_name", F.col("importance").alias("feature_importance"))
-    path = write_run_parquet(report, job_path(spark, "forest_importances"), f"{new_run_id()}-iterations-{iterations}")
+    run = f"{tables_run_id(tables_dir)}-{new_run_id()}-iterations-{iterations}"
+    path = write_run_parquet(report, job_path(spark, "forest_importances"), run)
     return spark.read.parquet(path)
 
 
 def reduce_to_important_slots(spark: SparkSession, tables_dir: str, m: int = 8) -> DataFrame:
-    """Each training vector cut to its ``m`` most important slots, most important first."""
-    ranked = _mean_importance(spark, tables_dir, 1).orderBy(F.col("importance").desc(), F.col("slot").asc())
-    top = [r.slot for r in ranked.limit(m).collect()]
-    by_slot = {slot: name for slot, name, _ in slot_table(spark, tables_dir)}
-    names = F.array(*[F.lit(by_slot.get(s, f"slot_{s}")) for s in top]).cast("array<string>")
+    """Each training vector cut to its ``m`` most important slots, most important first.
+
+    Importances come from the newest single-fit importance report of these
+    tables (made first if there is none), so the cut agrees with the report.
+    """
+    path = _report_folder(spark, tables_dir, 1)
+    report = spark.read.parquet(path) if path else forest_importance_report(spark, tables_dir, 1)
+    slots = read_table(spark, tables_dir, FEATURE_SLOTS).select("slot", F.col("name").alias("feature_name"))
+    ranked = report.join(slots, "feature_name").orderBy(F.col("feature_importance").desc(), F.col("slot").asc())
+    top = [(r.slot, r.feature_name) for r in ranked.limit(m).collect()]
+    names = F.array(*[F.lit(name) for _, name in top]).cast("array<string>")
     rows = read_table(spark, tables_dir, TRAINING_ROWS)
-    return rows.select("mapping_id", names.alias("names"), pick_dense("selected", top).alias("picked"))
+    return rows.select("mapping_id", names.alias("names"), pick_dense("selected", [s for s, _ in top]).alias("picked"))

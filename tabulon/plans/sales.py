@@ -135,6 +135,24 @@ FROM ({SALES_KEYED_TABLE_SQL})
 GROUP BY customer_id
 """
 
+STOCK_CODE_VARIANTS_SQL = r"""
+SELECT upper(regexp_replace(stock_code, '^\s+|\s+$', '', 'g')) AS normalized,
+       count(DISTINCT stock_code) AS variants, count(*) AS rows,
+       list_sort(list(DISTINCT stock_code)) AS spellings
+FROM invoice_lines
+GROUP BY 1
+HAVING count(DISTINCT stock_code) > 1
+"""
+
+MONTHLY_COUNTRY_SALES_SQL = f"""
+SELECT country,
+       CAST(date_trunc('month', CAST(coalesce(try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S'),
+                                              try_strptime(invoice_date, '%m/%d/%Y %H:%M')) AS DATE)) AS DATE) AS month,
+       count(*) AS lines, count(DISTINCT invoice_no) AS invoices, sum(quantity * unit_price) AS revenue
+FROM ({SALES_KEYED_TABLE_SQL})
+GROUP BY 1, 2
+"""
+
 _WS = r"[ \t\n\x0B\f\r]"
 DESCRIPTION_FIRST_TOKENS_SQL = rf"""
 SELECT description,
@@ -401,3 +419,35 @@ def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum(line_total()).alias("spend"),
     )
+
+
+def stock_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock codes written in more than one way (case, surrounding white space).
+
+    The keyed load compares codes exactly, so each spelling is its own key;
+    this lists, per normalised code, how many spellings occur, on how many
+    raw rows, and which.  Spellings of one code are few, so collecting them
+    per group stays small.
+    """
+    raw = read_table(spark, tables_dir, INVOICE_LINES).select("stock_code")
+    normalized = F.upper(F.regexp_replace("stock_code", r"^\s+|\s+$", ""))
+    per = raw.groupBy(normalized.alias("normalized")).agg(
+        F.count_distinct("stock_code").alias("variants"),
+        F.count(F.lit(1)).alias("rows"),
+        F.array_sort(F.collect_set("stock_code")).alias("spellings"),
+    )
+    return per.where(F.col("variants") > 1)
+
+
+def monthly_country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, invoices and revenue per country and invoice month of the keyed table.
+
+    Rows whose invoice time cannot be read form a null month.
+    """
+    _, table = _keyed_from_lines(spark, tables_dir, "monthly_country_sales")
+    rows = table.read(columns=["invoice_no", "quantity", "invoice_date", "unit_price", "country"])
+    return rows.groupBy("country", F.trunc(invoice_day(), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("invoice_no").alias("invoices"),
+        F.sum(line_total()).alias("revenue"),
+    )

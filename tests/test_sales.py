@@ -31,6 +31,8 @@ EXACT = [
     (sales.description_token_counts, sales.DESCRIPTION_TOKEN_COUNTS_SQL),
     (sales.sales_arrival_lag, sales.SALES_ARRIVAL_LAG_SQL),
     (sales.customer_rfm, sales.CUSTOMER_RFM_SQL),
+    (sales.stock_code_variants, sales.STOCK_CODE_VARIANTS_SQL),
+    (sales.monthly_country_sales, sales.MONTHLY_COUNTRY_SALES_SQL),
 ]
 
 

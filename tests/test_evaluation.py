@@ -186,3 +186,18 @@ def test_global_rank_spreads_identical_rows(spark):
     assert max(sizes) < 3000
     ranks = sorted(r._rank for r in ranked.select("_rank").collect())
     assert ranks == list(range(1, 9001))
+
+
+def test_roc_auc_with_nan_scores(spark):
+    rows = [(float("nan"), 1), (float("nan"), 0), (0.9, 0), (0.1, 1), (0.5, 1), (0.5, 0), (float("inf"), 0)]
+    df = spark.createDataFrame(rows, "score double, target int")
+
+    def key(s):
+        return (1, 0.0) if s != s else (0, s)
+
+    pos = [key(s) for s, y in rows if y == 1]
+    neg = [key(s) for s, y in rows if y == 0]
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    for buckets in (1, 4):
+        got = ev.roc_auc(df, buckets=buckets).collect()[0]
+        assert got.auc == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)

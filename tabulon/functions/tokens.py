@@ -47,14 +47,21 @@ def words(text: str | Column) -> Column:
 def token_counts(df: DataFrame, text: str = "description") -> DataFrame:
     """Per token: occurrences over all rows and the number of rows containing it.
 
-    Tokens are exploded once; a token counts towards ``row_count`` at its
-    first position in its row.  The group-by combines on the map side, so a
-    very common token costs one partial row per task.
+    Each row's tokens are sorted once; a token counts towards ``row_count``
+    where it differs from its predecessor, so the per-row cost is
+    ``m log m`` for ``m`` tokens even on long texts.  The group-by combines on
+    the map side, so a very common token costs one partial row per task.
     """
-    toks = df.select(words(text).alias("_toks"))
-    exploded = toks.select("_toks", F.posexplode("_toks").alias("_pos", "token"))
-    first_in_row = F.expr("array_position(_toks, token)") == F.col("_pos") + 1
+    ordered = df.select(F.array_sort(words(text)).alias("_toks"))
+    toks = F.col("_toks")
+    marked = F.transform(
+        toks,
+        lambda tok, i: F.struct(
+            tok.alias("token"), F.coalesce(tok != F.get(toks, i - 1), F.lit(True)).alias("first_in_row")
+        ),
+    )
+    exploded = ordered.select(F.inline(marked))
     return exploded.groupBy("token").agg(
         F.count(F.lit(1)).alias("occurrences"),
-        F.count(F.when(first_in_row, 1)).alias("row_count"),
+        F.count(F.when(F.col("first_in_row"), 1)).alias("row_count"),
     )

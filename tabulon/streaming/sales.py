@@ -44,12 +44,13 @@ def load_sales_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start upserting the daily files under ``folder`` into the keyed table.
 
     With ``available_now`` the query processes the files present now, in
     micro-batches of ``files_per_batch`` files, and stops; otherwise it keeps
-    watching the folder.
+    watching the folder, looking for new files every ``interval``.
     """
     table = KeyedTable(spark, table_root)
 
@@ -58,7 +59,7 @@ def load_sales_stream(
 
     writer = sales_file_stream(spark, folder, files_per_batch).writeStream.foreachBatch(upsert)
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -69,10 +70,11 @@ def line_totals_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start appending ``[line_total]`` text lines for clean rows of arriving files."""
     rows = clean_sales(sales_file_stream(spark, folder, files_per_batch), keep_source=False)
     lines = rows.select(bracketed([line_total()]).alias("value"))
     writer = lines.writeStream.format("text").option("path", out_path).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -34,10 +34,11 @@ def export_scores_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start exporting arriving score batches as CSV (header, null score empty)."""
     rows = formatted_scores(type_scores(score_batch_stream(spark, folder, files_per_batch)))
     writer = rows.writeStream.format("csv").options(**csv_options())
     writer = writer.option("path", out_path).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -85,3 +85,23 @@ def test_score_export_stream(spark, scratch):
         ("2020-10-28", "k1", "0.000479"),
         ("None", "k5", "1.0"),
     ]
+
+
+def test_sales_stream_watches_its_folder(spark, scratch):
+    files = os.path.join(scratch, "files")
+    table_root = os.path.join(scratch, "table")
+    os.makedirs(files)
+    query = load_sales_stream(
+        spark, files, table_root, os.path.join(scratch, "checkpoint"), available_now=False, interval="1 second"
+    )
+    try:
+        _stage(spark, files, ["2023-01-01"])
+        query.processAllAvailable()
+        assert KeyedTable(spark, table_root).rows().count() == 1
+        _stage(spark, files, ["2023-01-02", "2023-01-03"])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    streamed = sorted(KeyedTable(spark, table_root).rows().collect())
+    batch = sorted(sales.load_sales_files(spark, files, os.path.join(scratch, "batch")).collect())
+    assert streamed == batch

@@ -85,12 +85,17 @@ def select_slots(df: DataFrame, vector_col: str, indices: Sequence[int], output_
     Distinct indices go through ``VectorSlicer``, which keeps sparse vectors
     sparse; repeated or empty index lists fall back to a dense array pick.  A
     null vector gives null; an index at or beyond the vector size fails.
+    When the column's metadata declares its width the indices are checked once
+    up front; otherwise each row's size is checked.
     """
     indices = _check_picks(indices)
     v = F.col(vector_col)
+    declared = _declared_width(df, vector_col)
+    if declared is not None and indices and max(indices) >= declared:
+        raise ValueError(f"slot index {max(indices)} beyond vector width {declared}")
     size = F.size(vector_to_array(F.coalesce(v, array_to_vector(F.array(F.lit(0.0))))))
     checked = df
-    if indices:
+    if indices and declared is None:
         checked = df.where(
             F.when(v.isNull() | (size > max(indices)), F.lit(True)).otherwise(
                 F.raise_error(F.lit("slot index beyond vector size"))
@@ -105,6 +110,14 @@ def select_slots(df: DataFrame, vector_col: str, indices: Sequence[int], output_
     return checked.withColumn(output_col, F.when(v.isNotNull(), array_to_vector(picked)))
 
 
+def _declared_width(df: DataFrame, vector_col: str) -> int | None:
+    meta = df.schema[vector_col].metadata
+    if isinstance(meta, str):
+        meta = json.loads(meta)
+    width = meta.get("ml_attr", {}).get("num_attrs")
+    return int(width) if width is not None else None
+
+
 def slot_metadata(slots: Iterable[tuple[int, str, str]]) -> dict:
     """``ml_attr`` column metadata naming each slot ``(idx, name, group)``."""
     slots = sorted(slots)

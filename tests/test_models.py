@@ -90,6 +90,14 @@ def test_vector_selection_keeps_sparsity(spark):
         select_slots(df, "v", [1, 9], "o").collect()
 
 
+def test_vector_selection_uses_declared_width(spark):
+    df = spark.createDataFrame([(Vectors.sparse(6, {1: 10.0, 3: 30.0}),)], VECTOR_SCHEMA)
+    named = with_slot_names(df, "v", [(i, f"s{i}", "numeric") for i in range(6)])
+    assert [r.o.toArray().tolist() for r in select_slots(named, "v", [3, 1], "o").collect()] == [[30.0, 10.0]]
+    with pytest.raises(ValueError):
+        select_slots(named, "v", [6], "o")
+
+
 def test_slot_names_follow_index_not_position(spark):
     df = spark.createDataFrame([(Vectors.dense([0.0, 1.0, 2.0]),)], VECTOR_SCHEMA)
     named = with_slot_names(df, "v", [(2, "amount", "numeric"), (0, "region_a", "nominal"), (1, "flag", "binary")])

@@ -49,6 +49,7 @@ CODES = st.sampled_from(["A1", "a1", "B2"])
 
 @st.composite
 def sales_rows(draw):
+    # made-up sales lines drawn from a few keys, so keys collide often
     return (
         draw(KEYS),
         draw(CODES),

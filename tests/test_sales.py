@@ -108,6 +108,7 @@ def _write_day(spark, root, day, rows):
     df.coalesce(1).write.mode("overwrite").options(**csv_options()).csv(os.path.join(root, f"{day}.csv"))
 
 
+# a made-up sales line; tests vary one field at a time
 ROW = ("100", "A1", "THING", 1, "2023-01-01 10:00:00", 1.5, 17.0, "X")
 
 

@@ -20,6 +20,7 @@ from tabulon.sources.storage import list_subfolders, new_run_id, path_exists, ru
 
 def test_inferred_csv_and_preview(spark, scratch):
     path = os.path.join(scratch, "day.csv")
+    # made-up sales lines for the test
     with open(path, "w") as f:
         f.write("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n")
         for i in range(30):

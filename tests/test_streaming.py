@@ -11,6 +11,7 @@ from tabulon.sources.keyed import KeyedTable
 from tabulon.streaming.sales import line_totals_stream, load_sales_stream
 from tabulon.streaming.scores import RAW_SCORE_SCHEMA, export_scores_stream
 
+# made-up daily sales files for the test
 DAYS = {
     "2023-01-01": [
         ("100", "A1", "THING", 1, "2023-01-01 10:00:00", 1.5, 17.0, "X"),

@@ -282,15 +282,22 @@ def sales_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys with more than one clean row: rows, distinct files, distinct row versions."""
+    """Keys with more than one clean row: rows, distinct files, distinct row versions.
+
+    Rows are first counted per key (a partial aggregation) and only the rows
+    of repeated keys, a small share, go on to the distinct counts; a semi
+    join keeps them, which adaptive execution splits if one key is hot.
+    """
     clean = clean_sales(read_table(spark, tables_dir, INVOICE_LINES))
+    keys = ["invoice_no", "stock_code"]
+    repeated = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
+    rows = clean.join(repeated, keys, "left_semi")
     full_row = F.struct(*[F.col(name) for name, _ in SALES_COLUMNS])
-    per_key = clean.groupBy("invoice_no", "stock_code").agg(
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("source_file").alias("files"),
         F.count_distinct(full_row).alias("versions"),
     )
-    return per_key.where(F.col("rows") > 1)
 
 
 def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

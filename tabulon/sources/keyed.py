@@ -25,7 +25,7 @@ import hashlib
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import SALES_KEYS, SALES_NAMES, SALES_SCHEMA
@@ -38,15 +38,15 @@ BUCKETS_SETTING = "spark.tabulon.keyedTable.buckets"
 
 
 def pick_winners(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest ``order`` tuple, compared column by column.
+    """One row per key: the greatest ``order`` tuple, compared column by column (nulls lowest).
 
-    ``max`` over a struct is an ordinary aggregate, so Spark combines rows on
-    the map side: a key repeated by millions of rows ships one partial row per
-    task to the shuffle.
+    Written as ``row_number() = 1`` over a per-key window, which Spark plans
+    with a map-side ``WindowGroupLimit``: every task keeps one row per key
+    before the shuffle, so a key repeated by millions of rows ships one row
+    per task.
     """
-    rest = [c for c in rows.columns if c not in keys and c not in order]
-    w = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_w"))
-    return w.select(*[F.col(k) for k in keys], *[F.col(f"_w.{c}").alias(c) for c in (*order, *rest)])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return rows.withColumn("_winner", F.row_number().over(w)).where(F.col("_winner") == 1).drop("_winner")
 
 
 class KeyedTable:

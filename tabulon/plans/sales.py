@@ -384,11 +384,15 @@ def description_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invoice_day(text: str = "invoice_date"):
-    """The calendar day of an invoice time written ``YYYY-MM-DD HH:MM:SS`` or ``M/D/YYYY H:MM``."""
+    """The calendar day of an invoice time written ``YYYY-MM-DD HH:MM:SS`` or ``M/D/YYYY H:MM``.
+
+    The separator picks the one format to try, so each text is parsed once;
+    text matching neither gives null.
+    """
     c = F.col(text)
-    return F.to_date(
-        F.coalesce(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")), F.try_to_timestamp(c, F.lit("M/d/yyyy H:mm")))
-    )
+    slashed = F.try_to_timestamp(c, F.lit("M/d/yyyy H:mm"))
+    dashed = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))
+    return F.to_date(F.when(F.instr(c, "/") > 0, slashed).otherwise(dashed))
 
 
 def file_day(source: str = "source_file"):

@@ -75,7 +75,7 @@ def fill_missing(defaults: Mapping[str, object]) -> list[Column]:
 
 # A date as year-month-day with 1- or 2-digit month and day, optionally
 # followed by a space or 'T' and anything (a time of day, usually).
-_DATE_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T].*)?$"
+_DATE_TEXT = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?$"
 
 
 def parse_request_date(text: str | Column) -> Column:
@@ -83,17 +83,12 @@ def parse_request_date(text: str | Column) -> Column:
 
     Surrounding white space is ignored.  Text that does not follow
     ``YYYY-M-D`` (optionally followed by a time) or names no real day, such as
-    2024-02-30, gives null instead of failing the job.
+    2024-02-30, gives null instead of failing the job.  One anchored extract
+    pulls out the date part (empty when the text does not match) and a
+    strict parse turns it into a date.
     """
     trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    matched = F.regexp_like(trimmed, F.lit(_DATE_TEXT))
-    ymd = F.concat_ws(
-        "-",
-        F.regexp_extract(trimmed, _DATE_TEXT, 1),
-        F.regexp_extract(trimmed, _DATE_TEXT, 2),
-        F.regexp_extract(trimmed, _DATE_TEXT, 3),
-    )
-    return F.when(matched, F.try_to_date(ymd, "yyyy-M-d"))
+    return F.try_to_date(F.regexp_extract(trimmed, _DATE_TEXT, 1), "yyyy-M-d")
 
 
 def format_score(score: str | Column) -> Column:

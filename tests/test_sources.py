@@ -54,3 +54,14 @@ def test_run_folders(spark, scratch):
     write_run_parquet(spark.range(5), os.path.join(scratch, "runs"), "r1")
     assert spark.read.parquet(path).count() == 5
     assert list_subfolders(spark, os.path.join(scratch, "runs")) == ["r1"]
+
+
+def test_read_delimited_file(spark, scratch):
+    from tabulon.sources.files import read_delimited
+
+    path = os.path.join(scratch, "points.tsv")
+    # made-up points, one per kind of awkward line
+    with open(path, "w", newline="") as f:
+        f.write("1.0\t2.0\t3.0\n\n   \n1.0\tNA\t5\r\n1.0\t2.5\n1.0\t1\t2\t9\n")
+    got = [tuple(r) for r in read_delimited(spark, path, "dummy double, x double, y double").collect()]
+    assert got == [(1.0, 2.0, 3.0), (None, None, None), (1.0, None, 5.0), (1.0, 2.5, None), (1.0, 1.0, 2.0)]

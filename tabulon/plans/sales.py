@@ -81,6 +81,25 @@ SELECT {_COLS} FROM existing e
 WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.invoice_no = e.invoice_no AND b.stock_code = e.stock_code)
 """
 
+_NULL_SAFE_SAME_SQL = " AND ".join(f"b.{c} IS NOT DISTINCT FROM e.{c}" for c, _ in SALES_COLUMNS)
+SALES_MERGE_CHANGES_SQL = f"""
+WITH clean AS ({_CLEAN_SQL}),
+last_file AS (SELECT max(source_file) AS f FROM invoice_lines),
+existing AS (
+  SELECT * FROM clean WHERE source_file < (SELECT f FROM last_file)
+  QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code ORDER BY {_WINNER_ORDER_SQL}) = 1),
+batch AS (
+  SELECT * FROM clean WHERE source_file = (SELECT f FROM last_file)
+  QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code ORDER BY {_WINNER_ORDER_SQL}) = 1)
+SELECT b.invoice_no, b.stock_code,
+       CASE WHEN e.invoice_no IS NULL THEN 'inserted'
+            WHEN {_NULL_SAFE_SAME_SQL} THEN 'unchanged'
+            ELSE 'replaced' END AS change,
+       e.quantity AS old_quantity, b.quantity AS new_quantity,
+       e.unit_price AS old_unit_price, b.unit_price AS new_unit_price
+FROM batch b LEFT JOIN existing e ON b.invoice_no = e.invoice_no AND b.stock_code = e.stock_code
+"""
+
 LINE_TOTALS_CLEAN_SQL = f"SELECT quantity * unit_price AS line_total FROM ({_CLEAN_SQL})"
 
 LINE_TOTALS_KEYED_SQL = f"SELECT quantity * unit_price AS line_total FROM ({SALES_KEYED_TABLE_SQL})"
@@ -462,3 +481,41 @@ def monthly_country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("invoice_no").alias("invoices"),
         F.sum(line_total()).alias("revenue"),
     )
+
+
+def merge_changes(table: KeyedTable, batch: DataFrame) -> DataFrame:
+    """What merging ``batch`` into ``table`` would do to each key of the batch.
+
+    ``change`` is ``inserted`` (key not stored), ``unchanged`` (stored row
+    equal in every table column, nulls equal) or ``replaced``, with the old
+    and new quantity and unit price.  The batch's winners are joined to the
+    stored version by key; the stored side is read bucket by bucket.
+    """
+    winners = table.winners(batch)
+    stored = table.read().withColumn("_stored", F.lit(True))
+    keys = list(table.keys)
+    old = stored.select(*keys, "_stored", *[F.col(c).alias(f"_old_{c}") for c in table.columns if c not in keys])
+    joined = winners.join(old, keys, "left")
+    same = F.lit(True)
+    for c in table.columns:
+        if c not in keys:
+            same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    change = F.when(F.col("_stored").isNull(), "inserted").when(same, "unchanged").otherwise("replaced")
+    return joined.select(
+        *keys,
+        change.alias("change"),
+        F.col("_old_quantity").alias("old_quantity"),
+        F.col("quantity").alias("new_quantity"),
+        F.col("_old_unit_price").alias("old_unit_price"),
+        F.col("unit_price").alias("new_unit_price"),
+    )
+
+
+def sales_merge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of merging the newest daily file into the table of all earlier files."""
+    raw = read_table(spark, tables_dir, INVOICE_LINES)
+    last = raw.agg(F.max("source_file")).first()[0]
+    table = sales_table(spark, f"{run_path(spark, 'sales_merge_changes')}/table")
+    table.load(clean_sales(raw.where(F.col("source_file") < F.lit(last)) if last is not None else raw))
+    batch = clean_sales(raw.where(F.col("source_file") == F.lit(last)) if last is not None else raw.limit(0))
+    return merge_changes(table, batch)

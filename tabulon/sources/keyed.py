@@ -182,6 +182,10 @@ class KeyedTable:
             rows.write.mode("overwrite").parquet(path)
         return version
 
+    def winners(self, batch: DataFrame) -> DataFrame:
+        """The row of ``batch`` each key would keep (null keys dropped), in stored layout."""
+        return self._winners(batch)
+
     def _winners(self, batch: DataFrame) -> DataFrame:
         keyed = batch
         for k in self.keys:

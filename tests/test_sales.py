@@ -33,6 +33,7 @@ EXACT = [
     (sales.customer_rfm, sales.CUSTOMER_RFM_SQL),
     (sales.stock_code_variants, sales.STOCK_CODE_VARIANTS_SQL),
     (sales.monthly_country_sales, sales.MONTHLY_COUNTRY_SALES_SQL),
+    (sales.sales_merge_changes, sales.SALES_MERGE_CHANGES_SQL),
 ]
 
 
@@ -223,3 +224,20 @@ def test_empty_keyed_table(spark, scratch):
     assert spark.read.table(name).count() == 0
     table.merge(spark.createDataFrame([_row()], SALES_SCHEMA).withColumn("source_file", F.lit("g")))
     assert table.rows().count() == 1
+
+
+def test_merge_changes_outcomes(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"), buckets=2)
+    first = spark.createDataFrame([_row(), _row(invoice_no="101"), _row(invoice_no="102", invoice_date=None)], SALES_SCHEMA)
+    table.load(first.withColumn("source_file", F.lit("d1")))
+    batch = spark.createDataFrame(
+        [_row(quantity=5), _row(invoice_no="101"), _row(invoice_no="102", invoice_date=None), _row(invoice_no="103")],
+        SALES_SCHEMA,
+    ).withColumn("source_file", F.lit("d1"))
+    got = {r.invoice_no: (r.change, r.old_quantity, r.new_quantity) for r in sales.merge_changes(table, batch).collect()}
+    assert got == {
+        "100": ("replaced", 1, 5),
+        "101": ("unchanged", 1, 1),
+        "102": ("unchanged", 1, 1),
+        "103": ("inserted", None, 1),
+    }

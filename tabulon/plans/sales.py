@@ -31,7 +31,7 @@ from tabulon.operators import profiling
 from tabulon.operators.tokenizer import FirstTokens
 from tabulon.sources.files import read_bracketed_text, read_daily_csv, write_bracketed_text
 from tabulon.sources.keyed import KeyedTable
-from tabulon.sources.storage import run_path
+from tabulon.sources.storage import job_path, run_path, tables_run_id
 from tabulon.sources.tables import read_table
 
 INVOICE_LINES = "invoice_lines"
@@ -267,9 +267,15 @@ def line_totals_from_catalog(spark: SparkSession, table_name: str, out_path: str
 
 
 def _keyed_from_lines(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, KeyedTable]:
+    """A fresh output folder for ``job`` and the keyed table of these tables.
+
+    The keyed table is loaded once per tables folder and run, so every
+    report over it reads the same version.
+    """
     folder = run_path(spark, job)
-    table = sales_table(spark, f"{folder}/table")
-    table.load(clean_sales(read_table(spark, tables_dir, INVOICE_LINES)))
+    table = sales_table(spark, f"{job_path(spark, 'sales_keyed')}/{tables_run_id(tables_dir)}")
+    if table.latest() is None:
+        table.load(clean_sales(read_table(spark, tables_dir, INVOICE_LINES)))
     return folder, table
 
 

@@ -37,7 +37,7 @@ def map_texts(
     carry = list(carry)
     kept = docs.select(*carry, text)
     added = [part.split() for part in schema.split(",")]
-    types = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary()}
+    types = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "array<long>": pa.list_(pa.int64())}
     fields = [(name, types[kind]) for name, kind in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,3 +51,15 @@ def map_texts(
 
     head = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[: len(carry)])
     return kept.mapInArrow(run, f"{head}, {schema}")
+
+
+def filter_texts(docs: DataFrame, make_test: Callable[[], Callable[[str], bool]], text: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, whose text passes the test that ``make_test`` makes for each task."""
+    at = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = make_test()
+        for batch in batches:
+            yield batch.filter(pa.array([passes(value.as_py() or "") for value in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

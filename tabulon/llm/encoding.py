@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import accumulate, filterfalse
+from string import punctuation
 
 import numpy as np
 
-CACHE_BYTES = 300_000_000
+CACHE_BYTES = 250_000_000
 ENTRY_BYTES = 200
 
 
+def byte_alphabet() -> str:
+    """The characters by which byte-level vocabularies write the 256 bytes.
+
+    Printable bytes stand for themselves, the others for the characters from 256 on in order.
+    """
+    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
+
+
 class TextEncoder:
     """Turns texts into token ids with the tokenizers library, asking it once for each distinct word.
 
-    The text is cut before every space.  Byte-pair tokenizers that start a new
+    The text is cut before every space.  Byte-level tokenizers that start a new
     piece at a space give each part the same ids as within the whole text, so
-    the ids of known parts are looked up.  Texts where a space meets other white
+    the ids of known parts are looked up.  A part made of letters, with or
+    without punctuation after them, goes straight to the vocabulary's merges;
+    any other through the whole pipeline.  Texts where a space meets other white
     space are encoded whole.  Strings of special tokens are ordinary text.  The
     memory for known parts is bounded; when it is full, it starts anew.
     """
@@ -27,39 +39,66 @@ class TextEncoder:
         self.dtype = np.dtype(dtype)
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        self.ascii_case = str.lower if self.normalize("A") == "a" else str
+        self.alphabet = dict(enumerate(byte_alphabet()))
+        self.id_bytes = [i.tobytes() for i in np.arange(self.tokenizer.get_vocab_size(), dtype=self.dtype)]
+        # Whether a space belongs to the word after it.
+        self.space = self.alphabet[32] if self._whole(" a") != self._whole("a") else ""
         self.known: dict[str, bytes | None] = {}
+        self.words: dict[str, dict[str, bytes]] = {self.space: {}, "": {}}
+        self.tails: dict[str, bytes] = {}
+        self.line_end = self._whole("\n")
         self.size = 0
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _learn(self, first: str, parts: set[str]) -> bytes:
-        """Encode ``first`` and the new parts in one call; return the ids of ``first``."""
-        new = [p for p in parts if p and not p[0].isspace() and not p[-1].isspace()]
-        self.known.update(dict.fromkeys(parts.difference(new)))
-        if first[-1:].isspace():
-            head, first = self._whole(first), ""
+    def _word(self, word: str, space: str) -> bytes:
+        """Ids of a word of letters, after a space if ``space`` is its written form."""
+        if word.isascii():
+            written = self.ascii_case(word)
+        else:
+            written = self.normalize(word).encode().decode("latin-1").translate(self.alphabet)
+        ids = b"".join([self.id_bytes[token.id] for token in self.model.tokenize(space + written)])
+        self.size += ENTRY_BYTES + len(ids)
+        self.words[space][word] = ids
+        return ids
+
+    def _piece(self, piece: str, space: str) -> bytes:
+        """Ids of a piece without white space at its ends, after a space if ``space`` is its written form."""
+        word = piece.rstrip(punctuation)
+        if not word.isalpha():
+            return self._whole(" " + piece if space else piece)
+        tail = piece[len(word) :]
+        if tail not in self.tails:
+            self.tails[tail] = self._whole(tail)
+        return (self.words[space].get(word) or self._word(word, space)) + self.tails[tail]
+
+    def _learn(self, part: str) -> bytes | None:
+        """Ids of what stands between two spaces, with the first; None if there is more white space there."""
+        first, *lines = part.split("\n")
+        if not all(line and not line[0].isspace() and not line[-1].isspace() for line in (first, *lines)):
+            ids = None
         else:
-            head = None
-        made = self.tokenizer.encode(" ".join([first, *new]), add_special_tokens=False)
-        spaces = list(accumulate((len(p) + 1 for p in new), initial=len(first)))
-        starts = np.fromiter((start for start, _ in made.offsets), np.int64, len(made.offsets))
-        ends = (np.searchsorted(starts, spaces) * self.dtype.itemsize).tolist()
-        data = np.array(made.ids, self.dtype).tobytes()
-        for part, start, end in zip(new, ends, ends[1:]):
-            self.known[part] = data[start:end]
-        self.size += len(data) + sum(map(len, new)) + ENTRY_BYTES * len(parts)
-        return data[: ends[0]] if head is None else head
+            ids = self._piece(first, self.space)
+            for line in lines:
+                ids += self.line_end + self._piece(line, "")
+        self.known[part] = ids
+        self.size += ENTRY_BYTES
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian integers of the chosen type."""
         if self.size > CACHE_BYTES:
-            self.known.clear()
+            for seen in (self.known, self.tails, *self.words.values()):
+                seen.clear()
             self.size = 0
         first, *parts = text.split(" ")
-        head = self._learn(first, set(filterfalse(self.known.__contains__, parts)))
+        known, learn = self.known, self._learn
         try:
-            return head + b"".join(map(self.known.__getitem__, parts))
+            return self._whole(first) + b"".join([known[p] if p in known else learn(p) for p in parts])
         except TypeError:  # a part begins or ends with white space
             return self._whole(text)
 

@@ -110,15 +110,17 @@ def _judge(docs: DataFrame, window: int, finish: Callable[[list[bytes]], str], n
     anchor = window - PERIOD + 1
     if anchor < 1:
         raise ValueError(f"windows need at least {PERIOD} words")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # All branches below read the same rows, so their texts are shuffled only once.
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    nameless = docs.where("doc_id IS NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     # Texts that occur more than once repeat as a whole; only the first of them is compared with others.
     same = F.xxhash64("text"), F.crc32("text"), F.length("text")
-    hashed = texts.where("doc_id IS NOT NULL").select("doc_id", *(h.alias(f"h{i}") for i, h in enumerate(same)))
+    hashed = texts.select("doc_id", *(h.alias(f"h{i}") for i, h in enumerate(same)))
     groups = hashed.groupBy("h0", "h1", "h2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copied = hashed.join(groups, ["h0", "h1", "h2"]).select("doc_id", (F.col("doc_id") == F.col("first")).alias("is_first")).distinct()
     texts = texts.join(copied, "doc_id", "left")
-    compared = texts.where("doc_id IS NOT NULL AND coalesce(is_first, true)")
+    compared = texts.where("coalesce(is_first, true)")
 
     def anchors(text: str, _: None) -> tuple[np.ndarray, np.ndarray]:
         hashes = window_hashes(text, anchor)
@@ -154,7 +156,10 @@ def _judge(docs: DataFrame, window: int, finish: Callable[[list[bytes]], str], n
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_words", "n_removed", name])
 
     judged = texts.join(shared, "doc_id", "left").join(single, "doc_id", "left")
-    return judged.select("doc_id", "text", "is_first", "anchors", "single").mapInArrow(run, f"doc_id long, n_words long, n_removed long, {name} string")
+    facts = F.expr("CAST(NULL AS boolean) AS is_first"), *(F.lit(None).cast("array<int>").alias(c) for c in ("anchors", "single"))
+    schema = f"doc_id long, n_words long, n_removed long, {name} string"
+    found = judged.select("doc_id", "text", "is_first", "anchors", "single").mapInArrow(run, schema)
+    return found.union(nameless.select("doc_id", "text", *facts).mapInArrow(run, schema))
 
 
 def passages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,6 +143,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     )
 
 
+def keep_first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs``, all columns, without the rows that ``near_duplicates`` groups with a smaller ``doc_id``.
+
+    Rows that share the smallest ``doc_id`` all stay, and so do rows without one.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    later = groups.where("doc_id > component_id").select(F.col("doc_id").alias("later_doc_id")).distinct()
+    return docs.join(later, docs["doc_id"] == later["later_doc_id"], "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups over all documents: three-word shingles, at most two differing bits."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), SHINGLE_WORDS, MAX_BITS)

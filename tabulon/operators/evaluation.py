@@ -256,6 +256,28 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "target", buckets:
     return _tie_group_auc(bucketizer.transform(per_score), "_s", "_b")
 
 
+def auc_by_group(df: DataFrame, groups: Sequence[str], score: str, positive: str) -> DataFrame:
+    """Rows, positives and exact ROC area of ``score`` for each group.
+
+    ``positive`` is a boolean column; every other row counts as negative, and
+    equal scores count half.  Rows collapse to one per group and distinct score
+    before scores are ordered, which suits models with a limited number of
+    different outputs.  The area is null where positives or negatives are missing.
+    """
+    per_score = df.groupBy(*groups, score).agg(
+        F.count(F.when(F.col(positive), 1)).alias("_pos"), F.count(F.lit(1)).alias("_rows")
+    )
+    lower = Window.partitionBy(*groups).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    negatives = F.col("_rows") - F.col("_pos")
+    below = F.coalesce(F.sum(negatives).over(lower), F.lit(0))
+    wins = F.col("_pos").cast("double") * (below + negatives * 0.5)
+    total = per_score.withColumn("_wins", wins).groupBy(*groups).agg(
+        F.sum("_rows").alias("rows"), F.sum("_pos").alias("positives"), F.sum("_wins").alias("_wins")
+    )
+    pairs = F.col("positives").cast("double") * (F.col("rows") - F.col("positives"))
+    return total.select(*groups, "rows", "positives", F.try_divide("_wins", pairs).alias("auc"))
+
+
 def roc_auc_binned(df: DataFrame, score: str = "score", label: str = "target", num_bins: int = 1000) -> DataFrame:
     """ROC area from at most ``num_bins`` score thresholds taken at quantiles.
 

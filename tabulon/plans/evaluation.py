@@ -153,6 +153,18 @@ QUALIFY rank <= 1000
 """
 
 
+HOLDOUT_PRIOR_SCORES_SQL = """
+WITH known AS (
+  SELECT msisdn_hash, request_date AS score_date, max(score) AS score
+  FROM scored_population WHERE score IS NOT NULL AND NOT isnan(score)
+  GROUP BY 1, 2)
+SELECT h.msisdn_hash, h.request_date, h.target, k.score, k.score_date,
+       CAST(datediff('day', k.score_date, h.request_date) AS INTEGER) AS age_days
+FROM holdout_population h
+ASOF LEFT JOIN known k ON h.msisdn_hash = k.msisdn_hash AND h.request_date > k.score_date
+"""
+
+
 def _joined(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.scored_holdout_join(read_table(spark, tables_dir, SCORED), read_table(spark, tables_dir, HOLDOUT))
 
@@ -272,3 +284,26 @@ def score_stability_by_date(
         r = F.greatest(F.sum(f"_c{i}").over(everything) / total, F.lit(floor_share))
         terms.append((d - r) * F.log(d / r))
     return per.select("request_date", "rows", reduce(lambda a, c: a + c, terms).alias("psi"))
+
+
+def holdout_prior_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hold-out row with its subscriber's latest score from an earlier day.
+
+    That is the score a decision made before the outcome would have used;
+    without one the score columns are null.  Both sides shrink to one row per
+    subscriber and day before they are ordered by day, so a subscriber with very
+    many rows has no more of them than there are days; the scores found then
+    join the hold-out rows.
+    """
+    keys = ["msisdn_hash", "request_date"]
+    holdout = read_table(spark, tables_dir, "holdout_population").select(*keys, "target")
+    scored = read_table(spark, tables_dir, "scored_population").where(F.col("score").isNotNull() & ~F.isnan("score"))
+    known = scored.groupBy(*keys).agg(F.max("score").alias("score"))
+    days = known.select(*keys, F.struct("score", F.col("request_date").alias("score_date")).alias("found"), F.lit(False).alias("asked"))
+    asked = holdout.select(*keys).distinct().select(*keys, F.lit(None).cast(days.schema["found"].dataType).alias("found"), F.lit(True).alias("asked"))
+    by_day = days.union(asked).withColumn("request_day", F.unix_date("request_date"))
+    earlier = Window.partitionBy("msisdn_hash").orderBy("request_day").rangeBetween(Window.unboundedPreceding, -1)
+    latest = by_day.withColumn("latest", F.last("found", ignorenulls=True).over(earlier)).where("asked").select(*keys, "latest.*")
+    return holdout.join(latest, keys, "left").select(
+        *keys, "target", "score", "score_date", F.datediff("request_date", "score_date").alias("age_days")
+    )

@@ -154,6 +154,42 @@ FROM ({SALES_KEYED_TABLE_SQL})
 GROUP BY customer_id
 """
 
+_INVOICE_TIME_SQL = """coalesce(try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S'),
+                          try_strptime(invoice_date, '%m/%d/%Y %H:%M'))"""
+CUSTOMER_RETENTION_SQL = f"""
+WITH bought AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', {_INVOICE_TIME_SQL}) AS DATE) AS month
+  FROM ({SALES_KEYED_TABLE_SQL})
+  WHERE invoice_no NOT LIKE 'C%' AND {_INVOICE_TIME_SQL} IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM bought GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS month_no,
+       count(*) AS customers, CAST(count(*) AS DOUBLE) / any_value(size) AS share
+FROM bought JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY 1, 2
+"""
+
+SIMILAR_PRODUCTS_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT invoice_no, upper(trim(stock_code)) AS code
+  FROM ({SALES_KEYED_TABLE_SQL})
+  WHERE invoice_no NOT LIKE 'C%'),
+counts AS (SELECT code, count(*) AS invoices FROM held GROUP BY code),
+pairs AS (
+  SELECT a.code AS stock_code, b.code AS other_code, count(*) AS together
+  FROM held a JOIN held b ON a.invoice_no = b.invoice_no AND a.code != b.code
+  GROUP BY 1, 2),
+rated AS (
+  SELECT p.*, CAST(together AS DOUBLE) / (x.invoices + y.invoices - together) AS similarity
+  FROM pairs p JOIN counts x ON p.stock_code = x.code JOIN counts y ON p.other_code = y.code)
+SELECT stock_code,
+       CAST(row_number() OVER (PARTITION BY stock_code
+                               ORDER BY similarity DESC, together DESC, other_code) AS INTEGER) AS rank,
+       other_code, together, similarity
+FROM rated
+QUALIFY rank <= 5
+"""
+
 STOCK_CODE_VARIANTS_SQL = r"""
 SELECT upper(regexp_replace(stock_code, '^\s+|\s+$', '', 'g')) AS normalized,
        count(DISTINCT stock_code) AS variants, count(*) AS rows,
@@ -489,6 +525,57 @@ def monthly_country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in later months.
+
+    Counts purchases of the keyed table (no cancellations) whose invoice time
+    can be read.  ``month_no`` counts calendar months from the first purchase,
+    where ``share`` is 1.  A customer costs one row with their months, so one
+    with most of the rows is no burden.
+    """
+    _, table = _keyed_from_lines(spark, tables_dir, "customer_retention")
+    rows = table.read(columns=["invoice_no", "invoice_date", "customer_id"])
+    bought = rows.where(~F.col("invoice_no").startswith("C")).select("customer_id", F.trunc(invoice_day(), "month").alias("month"))
+    months = bought.where("month IS NOT NULL").groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    first = F.array_min("months")
+    active = months.select(first.alias("cohort_month"), F.explode("months").alias("month"))
+    month_no = F.months_between("month", "cohort_month").cast("int")
+    counts = active.groupBy("cohort_month", month_no.alias("month_no")).agg(F.count(F.lit(1)).alias("customers"))
+    cohort = F.max(F.when(F.col("month_no") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "month_no", "customers", (F.col("customers") / cohort).alias("share"))
+
+
+def similar_products(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` products most often bought on the same invoices.
+
+    Codes are one product if they agree but for case and spaces around them.
+    ``similarity`` is the share of invoices with both among those with either.
+    Pairs are formed within an invoice, each once, and counted on the map side
+    before they are shuffled; a product in most invoices adds one pair to each
+    other product of an invoice.
+    """
+    _, table = _keyed_from_lines(spark, tables_dir, "similar_products")
+    rows = table.read(columns=["invoice_no", "stock_code"]).where(~F.col("invoice_no").startswith("C"))
+    held = rows.select("invoice_no", F.upper(F.trim("stock_code")).alias("code")).distinct()
+    counts = held.groupBy("code").agg(F.count(F.lit(1)).alias("invoices"))
+    one, other = (held.select("invoice_no", F.col("code").alias(name)) for name in ("one", "other"))
+    pairs = one.join(other, "invoice_no").where("one < other").groupBy("one", "other").agg(F.count(F.lit(1)).alias("together"))
+    invoices = lambda name: counts.select(F.col("code").alias(name), F.col("invoices").alias(f"{name}_invoices"))
+    either = F.col("one_invoices") + F.col("other_invoices") - F.col("together")
+    rated = pairs.join(invoices("one"), "one").join(invoices("other"), "other").withColumn("similarity", F.col("together") / either)
+    both_ways = F.array(
+        F.struct(F.col("one").alias("stock_code"), F.col("other").alias("other_code")),
+        F.struct(F.col("other").alias("stock_code"), F.col("one").alias("other_code")),
+    )
+    best_first = Window.partitionBy("stock_code").orderBy(F.desc("similarity"), F.desc("together"), "other_code")
+    return (
+        rated.select(F.inline(both_ways), "together", "similarity")
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= k)
+        .select("stock_code", "rank", "other_code", "together", "similarity")
+    )
+
+
 def merge_changes(table: KeyedTable, batch: DataFrame) -> DataFrame:
     """What merging ``batch`` into ``table`` would do to each key of the batch.
 

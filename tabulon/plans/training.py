@@ -13,12 +13,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.vectors import pick_dense, pick_sparse, slot_names as read_slot_names, to_array, with_slot_names
 from tabulon.ml import forest as rf
+from tabulon.operators.evaluation import auc_by_group
 from tabulon.sources.files import write_run_parquet
 from tabulon.sources.storage import job_path, list_subfolders, new_run_id, path_exists, tables_run_id
 from tabulon.sources.tables import read_table
@@ -198,17 +201,52 @@ def forest_importance_report(spark: SparkSession, tables_dir: str, iterations: i
     return spark.read.parquet(path)
 
 
-def reduce_to_important_slots(spark: SparkSession, tables_dir: str, m: int = 8) -> DataFrame:
-    """Each training vector cut to its ``m`` most important slots, most important first.
+def important_slots(spark: SparkSession, tables_dir: str, m: int) -> list[tuple[int, str]]:
+    """Slot and name of the ``m`` most important slots, most important first.
 
     Importances come from the newest single-fit importance report of these
-    tables (made first if there is none), so the cut agrees with the report.
+    tables (made first if there is none).
     """
     path = _report_folder(spark, tables_dir, 1)
     report = spark.read.parquet(path) if path else forest_importance_report(spark, tables_dir, 1)
     slots = read_table(spark, tables_dir, FEATURE_SLOTS).select("slot", F.col("name").alias("feature_name"))
     ranked = report.join(slots, "feature_name").orderBy(F.col("feature_importance").desc(), F.col("slot").asc())
-    top = [(r.slot, r.feature_name) for r in ranked.limit(m).collect()]
+    return [(r.slot, r.feature_name) for r in ranked.limit(m).collect()]
+
+
+def reduce_to_important_slots(spark: SparkSession, tables_dir: str, m: int = 8) -> DataFrame:
+    """Each training vector cut to its ``m`` most important slots, most important first."""
+    top = important_slots(spark, tables_dir, m)
     names = F.array(*[F.lit(name) for _, name in top]).cast("array<string>")
     rows = read_table(spark, tables_dir, TRAINING_ROWS)
     return rows.select("mapping_id", names.alias("names"), pick_dense("selected", [s for s, _ in top]).alias("picked"))
+
+
+def forest_reduced_check(spark: SparkSession, tables_dir: str, m: int = 8, run_id: str | None = None) -> DataFrame:
+    """The full forest against one that sees only the ``m`` most important slots, by segment.
+
+    Both are trained on the train segment, where the slots are ranked too, and
+    score every row.  The reduced model is saved under the run id (overwriting)
+    with a first stage that picks its slots in order, so it takes whole vectors.
+    ``auc`` is null for a segment with only one kind of label.
+    """
+    if not 1 <= m <= 16:
+        raise ValueError("m must be between 1 and 16")
+    run_id = run_id or tables_run_id(tables_dir)
+    slots = [slot for slot, _ in important_slots(spark, tables_dir, m)]
+    picker = VectorSlicer(inputCol="features", outputCol="picked", indices=slots)
+    train = _train_rows(spark, tables_dir).cache()
+    try:
+        full = rf.fit_forest(train)
+        reduced = PipelineModel([picker, rf.fit_forest(picker.transform(train), features="picked")])
+    finally:
+        train.unpersist()
+    rf.save_model(reduced, f"{job_path(spark, 'forest_reduced_model')}/{run_id}")
+    width = len(slot_table(spark, tables_dir))
+    rows = training_frame(spark, tables_dir)
+    scored = None
+    for name, size, model in (("full", width, full), ("reduced", len(slots), reduced)):
+        probability = to_array("probability")[1]
+        part = model.transform(rows).select(F.lit(name).alias("model"), "segment", F.lit(size).alias("slots"), "default_flag", probability.alias("p"))
+        scored = part if scored is None else scored.union(part)
+    return auc_by_group(scored.withColumn("positive", F.col("default_flag") == 1), ["model", "segment", "slots"], "p", "positive")

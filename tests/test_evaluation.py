@@ -14,6 +14,7 @@ from tests.conftest import assert_same_rows, duck_rows
 
 EXACT = [
     (plans.scored_holdout_join, plans.SCORED_HOLDOUT_JOIN_SQL),
+    (plans.holdout_prior_scores, plans.HOLDOUT_PRIOR_SCORES_SQL),
     (plans.precision_at_k, plans.PRECISION_AT_K_SQL),
     (plans.precision_at_k_curve, plans.PRECISION_AT_K_CURVE_SQL),
     (plans.precision_at_k_per_date, plans.PRECISION_AT_K_PER_DATE_SQL),

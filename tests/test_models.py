@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tabulon.functions.vectors import pick_sparse, select_slots, slot_names, with_slot_names
-from tabulon.operators.evaluation import roc_auc
+from tabulon.operators.evaluation import auc_by_group, roc_auc
 from tabulon.plans import measurements, regression, training
 from tabulon.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck_rows
@@ -199,3 +199,26 @@ def test_tsv_cells(spark):
         (1.0, -2.0, 0.5),
         (None, 2.0, 3.0),
     ]
+
+
+def test_auc_by_group_matches_pairs(spark):
+    rows = [("a", 0.1, False), ("a", 0.4, True), ("a", 0.4, False), ("a", 0.9, True), ("b", 0.5, True), (None, 0.2, False), (None, 0.3, True)]
+    got = auc_by_group(spark.createDataFrame(rows, "g string, s double, y boolean"), ["g"], "s", "y").collect()
+    assert {r.g: (r.rows, r.positives, r.auc) for r in got} == {"a": (4, 2, 0.875), "b": (1, 1, None), None: (2, 1, 1.0)}
+
+
+def test_reduced_forest_keeps_up_with_the_full_one(spark, small_dir):
+    report = {(r.model, r.segment): r for r in training.forest_reduced_check(spark, small_dir).collect()}
+    segments = {r.segment for r in read_table(spark, small_dir, "training_rows").select("segment").distinct().collect()}
+    assert {segment for _, segment in report} == segments
+    assert {r.slots for (model, _), r in report.items() if model == "reduced"} == {8}
+    for segment in ("test", "oot"):
+        full, reduced = report["full", segment], report["reduced", segment]
+        assert (full.rows, full.positives) == (reduced.rows, reduced.positives)
+        if full.positives >= 300:
+            assert min(full.auc, reduced.auc) >= 0.72 and reduced.auc >= full.auc - 0.03
+
+
+def test_reduced_forest_checks_the_number_of_slots(spark, small_dir):
+    with pytest.raises(ValueError):
+        training.forest_reduced_check(spark, small_dir, m=17)

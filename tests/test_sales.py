@@ -34,6 +34,8 @@ EXACT = [
     (sales.stock_code_variants, sales.STOCK_CODE_VARIANTS_SQL),
     (sales.monthly_country_sales, sales.MONTHLY_COUNTRY_SALES_SQL),
     (sales.sales_merge_changes, sales.SALES_MERGE_CHANGES_SQL),
+    (sales.customer_retention, sales.CUSTOMER_RETENTION_SQL),
+    (sales.similar_products, sales.SIMILAR_PRODUCTS_SQL),
 ]
 
 

@@ -7,8 +7,9 @@ from string import punctuation
 
 import numpy as np
 
-CACHE_BYTES = 250_000_000
-ENTRY_BYTES = 200
+#: Parts of texts whose ids a worker remembers, about 0.2 GB, and the longest of them in characters.
+KNOWN_PARTS = 1_200_000
+KNOWN_CHARS = 100
 
 
 def byte_alphabet() -> str:
@@ -21,6 +22,48 @@ def byte_alphabet() -> str:
     return "".join(chr(b if b in printable else next(others)) for b in range(256))
 
 
+class KnownParts(dict):
+    """Ids of what stands between two spaces of a text, learnt when first asked for.
+
+    With ``space`` they include the space before it.  Parts with other white
+    space at their ends have None.
+    """
+
+    def __init__(self, encoder: TextEncoder, space: str):
+        super().__init__()
+        self.encoder, self.space, self.words, self.tails = encoder, space, {}, encoder.tails
+
+    def __missing__(self, part: str) -> bytes | None:
+        word = part.rstrip(punctuation)
+        if word.isalpha():
+            ids = self.words.get(word) or self.learn_word(word)
+            if len(word) < len(part):
+                ids += self.tails.get(part[len(word) :]) or self.encoder.learn_tail(part[len(word) :])
+        elif not part or part[0].isspace() or part[-1].isspace():
+            ids = None
+        elif "\n" in part:
+            first, *lines = part.split("\n")
+            found = [self[first], *(self.encoder.firsts[line] for line in lines)]
+            ids = None if None in found else self.encoder.line_end.join(found)
+        else:
+            ids = self.encoder.encode_whole(" " + part if self.space else part)
+        if len(part) <= KNOWN_CHARS:
+            self[part] = ids
+        return ids
+
+    def learn_word(self, word: str) -> bytes:
+        """Ids of a word of letters, straight from the vocabulary's merges."""
+        encoder = self.encoder
+        if word.isascii():
+            written = encoder.ascii_case(word)
+        else:
+            written = encoder.normalize(word).encode().decode("latin-1").translate(encoder.alphabet)
+        ids = b"".join([encoder.id_bytes[token.id] for token in encoder.model.tokenize(self.space + written)])
+        if len(word) <= KNOWN_CHARS:
+            self.words[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Turns texts into token ids with the tokenizers library, asking it once for each distinct word.
 
@@ -44,63 +87,34 @@ class TextEncoder:
         self.ascii_case = str.lower if self.normalize("A") == "a" else str
         self.alphabet = dict(enumerate(byte_alphabet()))
         self.id_bytes = [i.tobytes() for i in np.arange(self.tokenizer.get_vocab_size(), dtype=self.dtype)]
-        # Whether a space belongs to the word after it.
-        self.space = self.alphabet[32] if self._whole(" a") != self._whole("a") else ""
-        self.known: dict[str, bytes | None] = {}
-        self.words: dict[str, dict[str, bytes]] = {self.space: {}, "": {}}
+        self.line_end = self.encode_whole("\n")
         self.tails: dict[str, bytes] = {}
-        self.line_end = self._whole("\n")
-        self.size = 0
+        # Whether a space belongs to the word after it.
+        space = self.alphabet[32] if self.encode_whole(" a") != self.encode_whole("a") else ""
+        self.firsts, self.known = KnownParts(self, ""), KnownParts(self, space)
 
-    def _whole(self, text: str) -> bytes:
+    def encode_whole(self, text: str) -> bytes:
+        """Ids of a text as the library gives them."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _word(self, word: str, space: str) -> bytes:
-        """Ids of a word of letters, after a space if ``space`` is its written form."""
-        if word.isascii():
-            written = self.ascii_case(word)
-        else:
-            written = self.normalize(word).encode().decode("latin-1").translate(self.alphabet)
-        ids = b"".join([self.id_bytes[token.id] for token in self.model.tokenize(space + written)])
-        self.size += ENTRY_BYTES + len(ids)
-        self.words[space][word] = ids
-        return ids
-
-    def _piece(self, piece: str, space: str) -> bytes:
-        """Ids of a piece without white space at its ends, after a space if ``space`` is its written form."""
-        word = piece.rstrip(punctuation)
-        if not word.isalpha():
-            return self._whole(" " + piece if space else piece)
-        tail = piece[len(word) :]
-        if tail not in self.tails:
-            self.tails[tail] = self._whole(tail)
-        return (self.words[space].get(word) or self._word(word, space)) + self.tails[tail]
-
-    def _learn(self, part: str) -> bytes | None:
-        """Ids of what stands between two spaces, with the first; None if there is more white space there."""
-        first, *lines = part.split("\n")
-        if not all(line and not line[0].isspace() and not line[-1].isspace() for line in (first, *lines)):
-            ids = None
-        else:
-            ids = self._piece(first, self.space)
-            for line in lines:
-                ids += self.line_end + self._piece(line, "")
-        self.known[part] = ids
-        self.size += ENTRY_BYTES
+    def learn_tail(self, tail: str) -> bytes:
+        """Ids of punctuation after a word."""
+        ids = self.encode_whole(tail)
+        if len(tail) <= KNOWN_CHARS:
+            self.tails[tail] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian integers of the chosen type."""
-        if self.size > CACHE_BYTES:
-            for seen in (self.known, self.tails, *self.words.values()):
-                seen.clear()
-            self.size = 0
+        stores = self.known, self.known.words, self.firsts, self.firsts.words, self.tails
+        if sum(map(len, stores)) > KNOWN_PARTS:
+            for store in stores:
+                store.clear()
         first, *parts = text.split(" ")
-        known, learn = self.known, self._learn
         try:
-            return self._whole(first) + b"".join([known[p] if p in known else learn(p) for p in parts])
+            return self.firsts[first] + b"".join(map(self.known.__getitem__, parts))
         except TypeError:  # a part begins or ends with white space
-            return self._whole(text)
+            return self.encode_whole(text)
 
 
 @lru_cache(maxsize=2)

@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 SHARD_PIECES = 8192
 ISLANDS = 3
-EPOCHS = 3
+EPOCHS = 4
 POPULATION = 4
 GENERATIONS = 8
 #: Sequences of a shard with less than this share filled go back into the pool.
@@ -162,22 +162,29 @@ def _pack_shards(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     state = "shard long, island int, lengths array<int>, packings array<array<int>>, score double, done boolean"
     islands = members.select(
-        "shard", F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island"),
+        "shard", F.lit(0).alias("island"),
         F.col("members.length").cast("array<int>").alias("lengths"), F.expr("array() :: array<array<int>>").alias("packings"),
     )
+    # Small rows, much work: a fixed number of tasks keeps them from being run together.
+    tasks = min(shards * ISLANDS, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     finished = None
     for epoch in range(EPOCHS):
-        islands = stored(islands.repartition(F.col("shard"), F.col("island")).mapInPandas(_evolve_islands(capacity, epoch), state), "packing_islands")
+        islands = stored(islands.repartition(tasks, "shard", "island").mapInPandas(_evolve_islands(capacity, epoch), state), "packing_islands")
         best = islands.groupBy("shard").agg(F.max_by(F.element_at("packings", 1), "score").alias("packing"), F.max("done").alias("done"))
         last = epoch == EPOCHS - 1
         ended = best if last else best.where("done")
         finished = ended if finished is None else finished.union(ended)
         if last or not best.where("NOT done").limit(1).count():
             break
+        rest = islands.join(best.where("NOT done").select("shard"), "shard")
+        if epoch == 0:  # best fit alone is enough for most shards; the others get all their islands
+            numbers = F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island")
+            islands = rest.select("shard", numbers, "lengths", F.slice("packings", 1, 1).alias("packings"))
+            continue
         # The best packing of each island moves on to the next island of the shard.
         elite = islands.select("shard", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"), F.slice("packings", 1, 1).alias("elite"))
         islands = (
-            islands.join(best.where("NOT done").select("shard"), "shard").join(elite, ["shard", "island"])
+            rest.join(elite, ["shard", "island"])
             .select("shard", "island", "lengths", F.concat("elite", "packings").alias("packings"))
         )
     return (

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.tables import stored
+from tabulon.llm.tables import free_name, stored
 from tabulon.sources.tables import read_table
 
 #: Shorter lines are left alone; from NEAR_WORDS words on, one word may differ.
@@ -194,7 +194,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_word
 
     No row goes; a document that only repeats others keeps an empty text.
     """
-    gone = repeated_lines(docs, min_words, near_words).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    key, lines = free_name(docs, "repeated_in"), free_name(docs, "repeated_lines")
+    gone = repeated_lines(docs, min_words, near_words).groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("line").alias(lines))
     text = docs.columns.index("text")
     n = len(docs.columns)
 
@@ -211,9 +212,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_word
             columns[text] = pa.array(texts, columns[text].type)
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:n])
 
-    gone = gone.withColumnRenamed("doc_id", "gone_doc_id")
-    joined = docs.join(gone, docs["doc_id"] == gone["gone_doc_id"], "left").select(*(docs[c] for c in docs.columns), gone["gone"])
-    return joined.mapInArrow(run, docs.schema)
+    return docs.join(gone, F.col("doc_id") == F.col(key), "left").drop(key).mapInArrow(run, docs.schema)
 
 
 def repeated_lines_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

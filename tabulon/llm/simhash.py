@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm.components import connected_components
-from tabulon.llm.tables import map_texts, stored
+from tabulon.llm.tables import free_name, map_texts, stored
 from tabulon.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -149,8 +149,9 @@ def keep_first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     Rows that share the smallest ``doc_id`` all stay, and so do rows without one.
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
-    later = groups.where("doc_id > component_id").select(F.col("doc_id").alias("later_doc_id")).distinct()
-    return docs.join(later, docs["doc_id"] == later["later_doc_id"], "left_anti")
+    key = free_name(docs, "later_doc_id")
+    later = groups.where("doc_id > component_id").select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(later, F.col("doc_id") == F.col(key), "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabulon.llm.tables import stored
 from tabulon.sources.tables import read_table
 
 SHARDS = 40
@@ -55,26 +56,32 @@ def least_draw(key: Column, names: Column, weights: Column) -> Column:
     return F.array_min(draws)["place"]
 
 
-def shard_of(key: Column, tree: Tree) -> Column:
-    """The shard of each key: a draw among the regions, then among the racks of one, then among its shards."""
-    # Names stay the same when a tree grows, whatever comes after them.
-    shard_names, racks, regions, n = [], [], [], 0
-    for r, region in enumerate(tree):
-        for k, rack in enumerate(region):
-            shard_names.append([f"shard {n + i}" for i in range(len(rack))])
-            n += len(rack)
-        racks.append([f"rack {r}.{k}" for k in range(len(region))])
-        regions.append(f"region {r}")
-    first_rack = [sum(len(region) for region in tree[:r]) for r in range(len(tree))]
-    all_racks = [rack for region in tree for rack in region]
-    first_shard = [sum(map(len, all_racks[:k])) for k in range(len(all_racks))]
-    literal = lambda values: F.array(*(literal(v) if isinstance(v, (list, tuple)) else F.lit(v) for v in values))
-    pick = lambda values, place: F.get(literal(values), place)
+def with_shard(rows: DataFrame, key: str, tree: Tree, name: str) -> DataFrame:
+    """``rows`` with the shard of each ``key`` as column ``name``.
 
-    region = least_draw(key, literal(regions), literal([float(sum(map(sum, region))) for region in tree]))
+    A draw among the regions, then among the racks of that region, then among
+    the shards of that rack.
+    """
+    racks = [rack for region in tree for rack in region]
+    first_rack = [sum(len(region) for region in tree[:r]) for r in range(len(tree))]
+    first_shard = [sum(map(len, racks[:k])) for k in range(len(racks))]
+    # Numbers are names too: what is added at the end of a tree leaves them as they are.
+    rack_names = [[f"rack {first + i}" for i in range(len(region))] for first, region in zip(first_rack, tree)]
+    shard_names = [[f"shard {first + i}" for i in range(len(rack))] for first, rack in zip(first_shard, racks)]
     rack_weights = [[float(sum(rack)) for rack in region] for region in tree]
-    rack = pick(first_rack, region) + least_draw(key, pick(racks, region), pick(rack_weights, region))
-    return pick(first_shard, rack) + least_draw(key, pick(shard_names, rack), pick([list(map(float, r)) for r in all_racks], rack))
+
+    def literal(values: Sequence) -> Column:
+        return F.array(*(literal(v) if isinstance(v, (list, tuple)) else F.lit(v) for v in values))
+
+    region, rack = F.col(f"{name}_region"), F.col(f"{name}_rack")
+    pick = lambda values, place: F.get(literal(values), place)
+    draw = lambda names, weights: least_draw(F.col(key), names, weights)
+    return (
+        rows.withColumn(f"{name}_region", draw(literal([f"region {r}" for r in range(len(tree))]), literal(list(map(sum, rack_weights)))))
+        .withColumn(f"{name}_rack", pick(first_rack, region) + draw(pick(rack_names, region), pick(rack_weights, region)))
+        .withColumn(name, pick(first_shard, rack) + draw(pick(shard_names, rack), pick([list(map(float, r)) for r in racks], rack)))
+        .drop(f"{name}_region", f"{name}_rack")
+    )
 
 
 def assign_shards(docs: DataFrame, tree: Tree, grown: Tree | None = None) -> DataFrame:
@@ -90,7 +97,6 @@ def assign_shards(docs: DataFrame, tree: Tree, grown: Tree | None = None) -> Dat
     Slots are numbered in parts of each shard that grow in number, not in size.
     """
     text = F.coalesce("text", F.lit(""))
-    key = F.col("doc_id")
     parts = max(1, docs.count() // SLOT_ROWS)
     placed = docs.select(
         "doc_id",
@@ -98,15 +104,15 @@ def assign_shards(docs: DataFrame, tree: Tree, grown: Tree | None = None) -> Dat
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(parts)).alias("part"),
     )
-    shard = shard_of(key, tree).cast("int")
-    counts = docs.select(shard.alias("shard"), F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(parts)).alias("part")).groupBy("shard", "part").count()
+    placed = with_shard(placed, "doc_id", tree, "shard")
+    placed = with_shard(placed, "doc_id", grown, "grown_shard") if grown else placed.withColumn("grown_shard", F.lit(None).cast("int"))
+    placed = stored(placed, "shards")
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    counts = placed.groupBy("shard", "part").agg(F.count("*").alias("rows"))
+    starts = counts.select("shard", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
     in_part = Window.partitionBy("shard", "part").orderBy("doc_id", "size", "text_crc32")
     return (
-        placed.withColumn("shard", shard)
-        .withColumn("grown_shard", shard_of(key, grown).cast("int") if grown else F.lit(None).cast("int"))
-        .withColumn("number", F.row_number().over(in_part))
+        placed.withColumn("number", F.row_number().over(in_part))
         .join(starts, ["shard", "part"])
         .select("doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("number") - 1).alias("slot"), "grown_shard")
     )

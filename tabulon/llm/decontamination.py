@@ -108,7 +108,8 @@ class ItemSearch:
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
     """The benchmark's items in normal form, in blocks of bounded size."""
     block, size = [], 0
-    for item, text in benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").toLocalIterator():
+    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
+    for item, text in items.toLocalIterator():
         text = normal(text)
         if len(text) >= MIN_CHARS:
             if block and size + len(text) > BLOCK_CHARS:
@@ -139,7 +140,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
 
         found = found.union(map_texts(docs, matches, "items array<long>, edits array<long>").where("size(items) > 0"))
     pair = F.explode(F.arrays_zip("items", "edits")).alias("pair")
-    return found.select("doc_id", pair).select("doc_id", F.col("pair.items").alias("item_id"), F.col("pair.edits").alias("edits"))
+    item, edits = F.col("pair.items").alias("item_id"), F.col("pair.edits").alias("edits")
+    return found.select("doc_id", pair).select("doc_id", item, edits)
 
 
 def _search_for(items: Items, edit_share: float) -> Callable[[], ItemSearch]:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.tables import free_name, stored
+from tabulon.llm.tables import free_name, record_batch, stored
 from tabulon.sources.tables import read_table
 
 #: Shorter lines are left alone; from NEAR_WORDS words on, one word may differ.
@@ -39,8 +39,10 @@ def half_keys(words: list[bytes]) -> list[int]:
     If the shorter of two such lines has s words, they have their first or their
     last s // 2 words in common; each line is keyed as the shorter and as the longer one.
     """
-    halves = {len(words) // 2, (len(words) - 1) // 2}
-    return [signed_hash(side + b" ".join(part)) for n in halves for side, part in ((b"<", words[:n]), (b">", words[len(words) - n :]))]
+    keys = []
+    for n in {len(words) // 2, (len(words) - 1) // 2}:
+        keys += [signed_hash(b"<" + b" ".join(words[:n])), signed_hash(b">" + b" ".join(words[len(words) - n :]))]
+    return keys
 
 
 def line_keys(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
@@ -57,9 +59,8 @@ def line_keys(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEA
                         whole = b" ".join(words)
                         halves = half_keys(words) if len(words) >= near_words - 1 else []
                         rows.append((doc, number, signed_hash(whole), signed_hash(b"\n" + whole), halves))
-            columns = list(zip(*rows)) if rows else [()] * 5
-            kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "line", "hash", "more", "halves"])
+            long = pa.int64()
+            yield record_batch(rows, doc_id=long, line=long, hash=long, more=long, halves=pa.list_(long))
 
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     return known.mapInArrow(run, f"{LINE}, hash long, more long, halves array<long>")
@@ -89,10 +90,9 @@ def neighbourhoods(lines: DataFrame) -> DataFrame:
         for batch in batches:
             for doc, line, words in zip(*(column.to_pylist() for column in batch.columns)):
                 whole, without = deletion_hashes(words.encode().split(b" "))
-                n = len(without) + 1
-                yield pa.RecordBatch.from_pydict(
-                    {"doc_id": np.full(n, doc), "line": np.full(n, line), "variant": np.append(without, whole), "gap": np.append(np.arange(n - 1), -1)}
-                )
+                variants, gaps = np.append(without, whole), np.append(np.arange(len(without)), -1)
+                place = {"doc_id": np.full(len(gaps), doc), "line": np.full(len(gaps), line)}
+                yield pa.RecordBatch.from_pydict({**place, "variant": variants, "gap": gaps})
 
     return lines.select("doc_id", "line", "words").mapInArrow(run, f"{LINE}, variant long, gap long")
 
@@ -112,9 +112,9 @@ def lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
             rows = []
             for doc, text, numbers in zip(*batch.columns):
                 lines = text.as_py().encode().split(b"\n")
-                rows += [(doc.as_py(), n, b" ".join(lines[n].split()).decode()) for n in numbers.as_py() if n < len(lines)]
-            columns = list(zip(*rows)) if rows else [()] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.string()))], ["doc_id", "line", "words"])
+                words = {n: b" ".join(lines[n].split()).decode() for n in numbers.as_py() if n < len(lines)}
+                rows += [(doc.as_py(), n, line) for n, line in words.items()]
+            yield record_batch(rows, doc_id=pa.int64(), line=pa.int64(), words=pa.string())
 
     wanted = places.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(wanted, "doc_id")
@@ -130,7 +130,8 @@ def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = keyed.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
     places = keyed.join(shared, "half", "left_semi").select("doc_id", "line").distinct()
     lines = stored(lines_at(docs, places), "line_candidates")
-    variants = stored(neighbourhoods(lines).withColumn("at", F.struct("doc_id", "line")).select("variant", "gap", "at"), "line_variants")
+    at = F.struct("doc_id", "line").alias("at")
+    variants = stored(neighbourhoods(lines).select("variant", "gap", at), "line_variants")
 
     # Replaced word: equal variants with the gap at the same place; the earliest stands for all.
     cut = variants.where("gap >= 0")
@@ -171,7 +172,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int
     alone.  Rows that share a ``doc_id`` count as one document.  Null texts have no lines.
     """
     lines = stored(line_keys(docs, min_words, near_words), "line_keys")
-    first = lines.groupBy("hash", "more").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.any_value("halves").alias("halves"))
+    first = lines.groupBy("hash", "more").agg(
+        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.any_value("halves").alias("halves")
+    )
     first = stored(first, "line_firsts")
     near = near_repeats(docs, first.select("first.doc_id", "first.line", "halves"))
     fate = (
@@ -179,12 +182,18 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int
         .where("n > 1 OR earlier IS NOT NULL")
         .select("hash", "more", "first", "earlier")
     )
+    earliest = F.coalesce("earlier", "first")
     return (
         lines.select("doc_id", "line", "hash", "more")
         .join(fate, ["hash", "more"])
         .where((F.struct("doc_id", "line") != F.col("first")) | F.col("earlier").isNotNull())
-        .select("doc_id", "line", F.when(F.col("earlier").isNull(), 0).otherwise(1).alias("edits"), F.coalesce("earlier", "first").alias("to"))
-        .select("doc_id", "line", "edits", F.col("to.doc_id").alias("first_doc_id"), F.col("to.line").alias("first_line"))
+        .select(
+            "doc_id",
+            "line",
+            F.when(F.col("earlier").isNull(), 0).otherwise(1).alias("edits"),
+            earliest["doc_id"].alias("first_doc_id"),
+            earliest["line"].alias("first_line"),
+        )
         .distinct()
     )
 
@@ -195,7 +204,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_word
     No row goes; a document that only repeats others keeps an empty text.
     """
     key, lines = free_name(docs, "repeated_in"), free_name(docs, "repeated_lines")
-    gone = repeated_lines(docs, min_words, near_words).groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("line").alias(lines))
+    repeated = repeated_lines(docs, min_words, near_words)
+    gone = repeated.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("line").alias(lines))
     text = docs.columns.index("text")
     n = len(docs.columns)
 

@@ -37,7 +37,9 @@ WELL_FILLED = 0.98
 Packing = np.ndarray  # the sequence number of each piece, from 0
 
 
-def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def document_pieces(
+    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
+) -> DataFrame:
     """The token pieces of every document: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
 
     Only documents of more than ``capacity`` ids (with the end id) are cut.  A
@@ -51,8 +53,9 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUEN
 
     cuts = map_texts(docs, cut, "n_tokens long, crcs array<long>")
     start = F.col("piece").cast("long") * capacity
+    length = F.least(F.lit(capacity), F.col("n_tokens") - start)
     return cuts.select("doc_id", "n_tokens", F.posexplode("crcs").alias("piece", "ids_crc32")).select(
-        "doc_id", "piece", start.alias("start"), F.least(F.lit(capacity), F.col("n_tokens") - start).alias("length"), "ids_crc32"
+        "doc_id", "piece", start.alias("start"), length.alias("length"), "ids_crc32"
     )
 
 
@@ -141,12 +144,9 @@ def _evolve_islands(capacity: int, epoch: int):
                 population = evolve(lengths, population, capacity, (epoch << 40) + row.shard * ISLANDS + row.island)
                 score = fitness(population[0], lengths, capacity)
                 done = -score[0] == -(-int(lengths.sum()) // capacity)
-                yield pd.DataFrame(
-                    {
-                        "shard": [row.shard], "island": [row.island], "lengths": [row.lengths],
-                        "packings": [[p.tolist() for p in population]], "score": [score[0] + score[1] / (len(lengths) + 1)], "done": [done],
-                    }
-                )
+                packings, total = [p.tolist() for p in population], score[0] + score[1] / (len(lengths) + 1)
+                names = ["shard", "island", "lengths", "packings", "score", "done"]
+                yield pd.DataFrame([(row.shard, row.island, row.lengths, packings, total, done)], columns=names)
 
     return run
 
@@ -162,15 +162,20 @@ def _pack_shards(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     state = "shard long, island int, lengths array<int>, packings array<array<int>>, score double, done boolean"
     islands = members.select(
-        "shard", F.lit(0).alias("island"),
-        F.col("members.length").cast("array<int>").alias("lengths"), F.expr("array() :: array<array<int>>").alias("packings"),
+        "shard",
+        F.lit(0).alias("island"),
+        F.col("members.length").cast("array<int>").alias("lengths"),
+        F.array().cast("array<array<int>>").alias("packings"),
     )
     # Small rows, much work: a fixed number of tasks keeps them from being run together.
     tasks = min(shards * ISLANDS, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     finished = None
     for epoch in range(EPOCHS):
-        islands = stored(islands.repartition(tasks, "shard", "island").mapInPandas(_evolve_islands(capacity, epoch), state), "packing_islands")
-        best = islands.groupBy("shard").agg(F.max_by(F.element_at("packings", 1), "score").alias("packing"), F.max("done").alias("done"))
+        spread = islands.repartition(tasks, "shard", "island")
+        islands = stored(spread.mapInPandas(_evolve_islands(capacity, epoch), state), "packing_islands")
+        best = islands.groupBy("shard").agg(
+            F.max_by(F.element_at("packings", 1), "score").alias("packing"), F.max("done").alias("done")
+        )
         last = epoch == EPOCHS - 1
         ended = best if last else best.where("done")
         finished = ended if finished is None else finished.union(ended)
@@ -182,10 +187,10 @@ def _pack_shards(pieces: DataFrame, capacity: int) -> DataFrame:
             islands = rest.select("shard", numbers, "lengths", F.slice("packings", 1, 1).alias("packings"))
             continue
         # The best packing of each island moves on to the next island of the shard.
-        elite = islands.select("shard", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"), F.slice("packings", 1, 1).alias("elite"))
-        islands = (
-            rest.join(elite, ["shard", "island"])
-            .select("shard", "island", "lengths", F.concat("elite", "packings").alias("packings"))
+        following = F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island")
+        elite = islands.select("shard", following, F.slice("packings", 1, 1).alias("elite"))
+        islands = rest.join(elite, ["shard", "island"]).select(
+            "shard", "island", "lengths", F.concat("elite", "packings").alias("packings")
         )
     return (
         finished.join(members, "shard")
@@ -202,7 +207,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     sequence of their own.  An empty table gives an empty result.
     """
     known = stored(pieces.withColumn("uid", F.monotonically_increasing_id()), "packing_pieces")
-    full = known.where(F.col("length") == capacity).select("uid", (-1 - F.col("uid")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    full = known.where(F.col("length") == capacity).select(
+        "uid", (-1 - F.col("uid")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
     sequence = Window.partitionBy("shard", "sequence")
     in_order = sequence.orderBy("uid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     number = lambda pool: ((F.col("shard") * 2 + pool) * SHARD_PIECES * 4 + F.col("sequence")).alias("sequence_id")

@@ -9,6 +9,8 @@ Everything runs as column expressions and ``pyspark.ml`` stages.
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -19,9 +21,7 @@ from pyspark.sql import functions as F
 MIN_CHARS = 16
 RUN = rf"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{{{MIN_CHARS},}}={{0,2}}"
 #: Changes between lower case, upper case, digits and signs.
-TRANSITION = "|".join(
-    f"(?<=[{one}])(?=[{other}])" for one in ("a-z", "A-Z", "0-9", "+/_-") for other in ("a-z", "A-Z", "0-9", "+/_-") if one != other
-)
+TRANSITION = "|".join(f"(?<=[{one}])(?=[{other}])" for one, other in permutations(("a-z", "A-Z", "0-9", "+/_-"), 2))
 TRIAL_PATH = r"(?i)test|example|sample|fixture|mock|docs?/"
 DICTIONARY_WORDS = 500
 NEIGHBOUR_SLOTS = 256
@@ -32,7 +32,8 @@ DEPTH = 8
 
 def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
     """About ``size`` of the most frequent words of at least four letters, counted over all documents."""
-    word = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,12}\b"), F.lit(0))).alias("word"))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,12}\b"), F.lit(0))
+    word = docs.select(F.explode(words).alias("word"))
     top = word.agg(F.expr(f"approx_top_k(word, {size}, {20 * size})").alias("top")).first()["top"]
     return sorted(item["item"] for item in top)
 
@@ -56,9 +57,11 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         return F.struct(i.alias("word"), found.alias("candidate"), F.array_remove(near, "").alias("neighbours"))
 
     kept = [c for c in docs.columns if c not in ("text", path)]
-    holds = F.filter(F.sequence(F.lit(0), F.size("_words") - 1), lambda i: (F.length(word(i)) >= MIN_CHARS) & word(i).rlike(RUN))
+    numbers = F.sequence(F.lit(0), F.size("_words") - 1)
+    holds = F.filter(numbers, lambda i: (F.length(word(i)) >= MIN_CHARS) & word(i).rlike(RUN))
     found = docs.where(F.col("text").rlike(RUN)).select(*kept, F.col(path).alias("_path"), words.alias("_words"))
-    return found.select(*kept, "_path", F.explode(F.transform(holds, surroundings)).alias("_at")).select(*kept, "_at.*", F.col("_path").alias("path"))
+    each = found.select(*kept, "_path", F.explode(F.transform(holds, surroundings)).alias("_at"))
+    return each.select(*kept, "_at.*", F.col("_path").alias("path"))
 
 
 def measured(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -66,7 +69,8 @@ def measured(found: DataFrame, dictionary: list[str]) -> DataFrame:
     text = F.col("candidate")
     length = F.length(text).cast("double")
     share = lambda pattern: F.regexp_count(text, F.lit(pattern)) / length
-    covered = length - F.length(F.regexp_replace(F.lower(text), "|".join(sorted(dictionary, key=len, reverse=True)) or "$^", ""))
+    longest_first = "|".join(sorted(dictionary, key=len, reverse=True)) or "$^"
+    covered = length - F.length(F.regexp_replace(F.lower(text), longest_first, ""))
     return found.withColumns(
         {
             "length": length,
@@ -81,13 +85,14 @@ def measured(found: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 def train(findings: DataFrame, dictionary: list[str], seed: int = 7) -> PipelineModel:
-    """Fit the forest on labelled findings: texts with ``text``, ``source`` and ``label`` (1: their candidates are secrets)."""
+    """Fit the forest on labelled findings: ``text``, ``source`` and ``label`` (1: its candidates are secrets)."""
     stages = [
         HashingTF(inputCol="neighbours", outputCol="near", numFeatures=NEIGHBOUR_SLOTS, binary=True),
         VectorAssembler(inputCols=[*MEASURES, "near"], outputCol="features"),
         RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="onethird", seed=seed),
     ]
-    rows = measured(candidates(findings.select("text", "source", F.col("label").cast("double").alias("label"))), dictionary)
+    labelled = findings.select("text", "source", F.col("label").cast("double").alias("label"))
+    rows = measured(candidates(labelled), dictionary)
     return Pipeline(stages=stages).fit(rows)
 
 
@@ -103,4 +108,6 @@ def scan(docs: DataFrame, findings: DataFrame) -> DataFrame:
     model = train(findings, dictionary)
     judged = model.transform(measured(candidates(docs.select("doc_id", "text", "source")), dictionary))
     probability = vector_to_array("probability")[1]
-    return judged.select("doc_id", "word", "candidate", probability.alias("probability"), (probability >= 0.5).alias("is_secret"))
+    return judged.select(
+        "doc_id", "word", "candidate", probability.alias("probability"), (probability >= 0.5).alias("is_secret")
+    )

@@ -46,14 +46,13 @@ def least_draw(key: Column, names: Column, weights: Column) -> Column:
     proportion to its weight.  Children without weight never win.
     """
     unit = lambda name: (F.shiftrightunsigned(F.xxhash64(key, name), 11).cast("double") + 0.5) / float(1 << 53)
-    draws = F.transform(
-        F.arrays_zip(names.alias("name"), weights.alias("weight")),
-        lambda child, i: F.struct(
-            F.when(child["weight"] > 0, -F.log(unit(child["name"])) / child["weight"]).otherwise(F.lit(float("inf"))).alias("draw"),
-            i.alias("place"),
-        ),
-    )
-    return F.array_min(draws)["place"]
+
+    def draw(child: Column, place: Column) -> Column:
+        number = F.when(child["weight"] > 0, -F.log(unit(child["name"])) / child["weight"])
+        return F.struct(number.otherwise(F.lit(float("inf"))).alias("draw"), place.alias("place"))
+
+    children = F.arrays_zip(names.alias("name"), weights.alias("weight"))
+    return F.array_min(F.transform(children, draw))["place"]
 
 
 def with_shard(rows: DataFrame, key: str, tree: Tree, name: str) -> DataFrame:
@@ -76,10 +75,14 @@ def with_shard(rows: DataFrame, key: str, tree: Tree, name: str) -> DataFrame:
     region, rack = F.col(f"{name}_region"), F.col(f"{name}_rack")
     pick = lambda values, place: F.get(literal(values), place)
     draw = lambda names, weights: least_draw(F.col(key), names, weights)
+    region_names, region_weights = [f"region {r}" for r in range(len(tree))], list(map(sum, rack_weights))
+    shard_weights = [list(map(float, rack)) for rack in racks]
+    rack_in_region = draw(pick(rack_names, region), pick(rack_weights, region))
+    shard_in_rack = draw(pick(shard_names, rack), pick(shard_weights, rack))
     return (
-        rows.withColumn(f"{name}_region", draw(literal([f"region {r}" for r in range(len(tree))]), literal(list(map(sum, rack_weights)))))
-        .withColumn(f"{name}_rack", pick(first_rack, region) + draw(pick(rack_names, region), pick(rack_weights, region)))
-        .withColumn(name, pick(first_shard, rack) + draw(pick(shard_names, rack), pick([list(map(float, r)) for r in racks], rack)))
+        rows.withColumn(f"{name}_region", draw(literal(region_names), literal(region_weights)))
+        .withColumn(f"{name}_rack", pick(first_rack, region) + rack_in_region)
+        .withColumn(name, pick(first_shard, rack) + shard_in_rack)
         .drop(f"{name}_region", f"{name}_rack")
     )
 
@@ -105,7 +108,10 @@ def assign_shards(docs: DataFrame, tree: Tree, grown: Tree | None = None) -> Dat
         F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(parts)).alias("part"),
     )
     placed = with_shard(placed, "doc_id", tree, "shard")
-    placed = with_shard(placed, "doc_id", grown, "grown_shard") if grown else placed.withColumn("grown_shard", F.lit(None).cast("int"))
+    if grown:
+        placed = with_shard(placed, "doc_id", grown, "grown_shard")
+    else:
+        placed = placed.withColumn("grown_shard", F.lit(None).cast("int"))
     placed = stored(placed, "shards")
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = placed.groupBy("shard", "part").agg(F.count("*").alias("rows"))
@@ -114,7 +120,8 @@ def assign_shards(docs: DataFrame, tree: Tree, grown: Tree | None = None) -> Dat
     return (
         placed.withColumn("number", F.row_number().over(in_part))
         .join(starts, ["shard", "part"])
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("number") - 1).alias("slot"), "grown_shard")
+        .withColumn("slot", F.col("start") + F.col("number") - 1)
+        .select("doc_id", "size", "text_crc32", "shard", "slot", "grown_shard")
     )
 
 

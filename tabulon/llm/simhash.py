@@ -90,8 +90,8 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, crowded: in
     if max_bits < 0 or max_bits % 2:
         raise ValueError("max_bits must be an even number")
     point = segment_counts(F.col("fingerprint"))
-    cells = F.array(*(F.struct(F.lit(i).alias("grid"), point.bitwiseAND(F.lit(m)).alias("cell")) for i, m in enumerate(cell_masks(max_bits))))
-    placed = distinct.select("fingerprint", F.explode(cells).alias("at")).select("fingerprint", "at.grid", "at.cell")
+    cells = F.array(*(point.bitwiseAND(F.lit(mask)) for mask in cell_masks(max_bits)))
+    placed = distinct.select("fingerprint", F.posexplode(cells).alias("grid", "cell"))
     sizes = placed.groupBy("grid", "cell").agg(F.count("*").alias("size")).where("size > 1")
     placed = stored(placed.join(sizes, ["grid", "cell"]), "simhash_cells")
     few = placed.where(F.col("size") <= crowded)
@@ -104,7 +104,8 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, crowded: in
         .where(bits_apart(F.col("a"), F.col("b")) <= max_bits)
         .select("a", "b")
     )
-    flips = [signed(sum(1 << bit for bit in bits)) for n in range(max_bits // 2 + 1) for bits in combinations(range(64), n)]
+    flipped = (bits for n in range(max_bits // 2 + 1) for bits in combinations(range(64), n))
+    flips = [signed(sum(1 << bit for bit in bits)) for bits in flipped]
     around = (
         placed.where(F.col("size") > crowded)
         .select("fingerprint")

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabulon.llm.tables import record_batch
 from tabulon.sources.tables import read_table
 
 WINDOW_WORDS = 35
@@ -55,7 +56,7 @@ def candidate_starts(anchors: np.ndarray, windows: int) -> np.ndarray:
     return np.flatnonzero(np.cumsum(edges[:-1]) > 0)
 
 
-def _places(texts: DataFrame, choose: Callable[[str, np.ndarray | None], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _places(texts: DataFrame, choose: Callable[[str, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """``hash`` and ``place`` of what ``choose`` picks from each text and its ``anchors``.
 
     A hash that one batch of texts holds several times is known to repeat.  One
@@ -68,7 +69,7 @@ def _places(texts: DataFrame, choose: Callable[[str, np.ndarray | None], tuple[n
         for batch in batches:
             docs, hashes, places = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for doc, text, anchors in zip(*batch.columns):
-                chosen, at = choose(text.as_py(), None if anchors.as_py() is None else np.array(anchors.as_py(), np.int64))
+                chosen, at = choose(text.as_py(), np.array(anchors.as_py() or [], np.int64))
                 hashes.append(chosen)
                 places.append(at)
                 docs.append(np.full(len(at), doc.as_py(), np.int64))
@@ -117,12 +118,13 @@ def _judge(docs: DataFrame, window: int, finish: Callable[[list[bytes]], str], n
     # Texts that occur more than once repeat as a whole; only the first of them is compared with others.
     same = F.xxhash64("text"), F.crc32("text"), F.length("text")
     hashed = texts.select("doc_id", *(h.alias(f"h{i}") for i, h in enumerate(same)))
-    groups = hashed.groupBy("h0", "h1", "h2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copied = hashed.join(groups, ["h0", "h1", "h2"]).select("doc_id", (F.col("doc_id") == F.col("first")).alias("is_first")).distinct()
+    groups = hashed.groupBy("h0", "h1", "h2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    is_first = (F.col("doc_id") == F.col("first")).alias("is_first")
+    copied = hashed.join(groups.where("n > 1"), ["h0", "h1", "h2"]).select("doc_id", is_first).distinct()
     texts = texts.join(copied, "doc_id", "left")
     compared = texts.where("coalesce(is_first, true)")
 
-    def anchors(text: str, _: None) -> tuple[np.ndarray, np.ndarray]:
+    def anchors(text: str, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes = window_hashes(text, anchor)
         at = np.flatnonzero(np.isin(np.arange(len(hashes)) % PERIOD, COVER))
         return hashes[at], at
@@ -132,7 +134,8 @@ def _judge(docs: DataFrame, window: int, finish: Callable[[list[bytes]], str], n
         at = candidate_starts(shared, len(hashes))
         return hashes[at], at
 
-    shared = _by_document(_places(compared.withColumn("anchors", F.lit(None).cast("array<int>")), anchors), True, "anchors")
+    nothing = F.lit(None).cast("array<int>")
+    shared = _by_document(_places(compared.withColumn("anchors", nothing), anchors), True, "anchors")
     single = _by_document(_places(compared.join(shared, "doc_id"), windows), False, "single")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,11 +155,11 @@ def _judge(docs: DataFrame, window: int, finish: Callable[[list[bytes]], str], n
                     edges[window:] -= repeated
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 rows.append((n, n - len(words), finish(words)))
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_words", "n_removed", name])
+            made = record_batch(rows, **{"n_words": pa.int64(), "n_removed": pa.int64(), name: pa.string()})
+            yield pa.RecordBatch.from_arrays([batch.column(0), *made.columns], ["doc_id", *made.schema.names])
 
     judged = texts.join(shared, "doc_id", "left").join(single, "doc_id", "left")
-    facts = F.expr("CAST(NULL AS boolean) AS is_first"), *(F.lit(None).cast("array<int>").alias(c) for c in ("anchors", "single"))
+    facts = F.lit(None).cast("boolean").alias("is_first"), nothing.alias("anchors"), nothing.alias("single")
     schema = f"doc_id long, n_words long, n_removed long, {name} string"
     found = judged.select("doc_id", "text", "is_first", "anchors", "single").mapInArrow(run, schema)
     return found.union(nameless.select("doc_id", "text", *facts).mapInArrow(run, schema))

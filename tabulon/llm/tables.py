@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +29,12 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def record_batch(rows: Sequence[tuple], **kinds: pa.DataType) -> pa.RecordBatch:
+    """An Arrow batch of ``rows`` with the named columns."""
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
+
+
 def map_texts(
     docs: DataFrame,
     function: Callable[[str], tuple],
@@ -46,16 +52,12 @@ def map_texts(
     kept = docs.select(*carry, text)
     added = [part.split() for part in schema.split(",")]
     types = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "array<long>": pa.list_(pa.int64())}
-    fields = [(name, types[kind]) for name, kind in added]
+    kinds = {name: types[kind] for name, kind in added}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [function(value.as_py() or "") for value in batch.column(len(carry))]
-            columns = list(zip(*rows)) if rows else [()] * len(fields)
-            made = [pa.array(column, kind) for column, (_, kind) in zip(columns, fields)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(carry)], *made], [*carry, *(name for name, _ in fields)]
-            )
+            made = record_batch([function(value.as_py() or "") for value in batch.column(len(carry))], **kinds)
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(carry)], *made.columns], [*carry, *kinds])
 
     head = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[: len(carry)])
     return kept.mapInArrow(run, f"{head}, {schema}")

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.encoding import text_encoder
-from tabulon.llm.tables import stored
+from tabulon.llm.tables import record_batch, stored
 from tabulon.sources.storage import run_path
 from tabulon.sources.tables import read_table
 
@@ -176,7 +176,9 @@ class TokenFile:
                 yield key, int(self.ends[document - 1]) if document else 0, self.ids(document)
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID, dtype: str = "<u2") -> DataFrame:
+def write_token_files(
+    docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID, dtype: str = "<u2"
+) -> DataFrame:
     """Encode all documents and write them to files in ``folder`` in ascending ``doc_id`` order.
 
     Returns the table of files: ``shard`` (its place in the order), ``path``,
@@ -186,16 +188,15 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer_path, dtype), np.array([end_id], dtype).tobytes()
-        documents = (
-            (key.as_py(), encoder.encode(text.as_py() or "") + end) for batch in batches for key, text in zip(*batch.columns)
-        )
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        documents = ((key.as_py(), encoder.encode(text.as_py() or "") + end) for key, text in rows)
         first = next(documents, None)
         if first is None:
             return
         shard = TaskContext.get().partitionId()
         path = f"{folder}/{shard:06d}-{uuid.uuid4().hex}.tok"
         made = write_file(path, (d for part in ([first], documents) for d in part), dtype)
-        yield pa.RecordBatch.from_pydict({"shard": [shard], "path": [path], **{k: [v] for k, v in made.items()}})
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, **made}])
 
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return stored(in_order.mapInArrow(run, "shard long, path string, documents long, tokens long"), "token_files")
@@ -214,9 +215,10 @@ def read_token_files(files: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, before in zip(*(column.to_pylist() for column in batch.columns)):
-                rows = [(key, before + start, len(ids), zlib.crc32(ids.astype("<u4"))) for key, start, ids in TokenFile(path).scan()]
-                columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
+                documents = TokenFile(path).scan()
+                rows = [(key, before + start, len(ids), zlib.crc32(ids.astype("<u4"))) for key, start, ids in documents]
+                long = pa.int64()
+                yield record_batch(rows, doc_id=long, start=long, n_tokens=long, ids_crc32=long)
 
     spread = placed.repartition(max(1, files.count()))
     return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")

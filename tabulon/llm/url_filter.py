@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.llm.tables import record_batch
 from tabulon.sources.tables import read_table
 
 #: URLs whose states are held at once.
@@ -115,7 +116,9 @@ class WildcardAutomaton:
         return matched
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[SiteRule] = SITE_RULES, blocked: Sequence[str] = BLOCKED_GLOBS) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[SiteRule] = SITE_RULES, blocked: Sequence[str] = BLOCKED_GLOBS
+) -> DataFrame:
     """The verdict on every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``.
 
     The host stands after the first ``://`` up to ``/``, ``?``, ``#`` or the end,
@@ -138,17 +141,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[SiteRule] = SITE_RULES, blocked
                 hosts, paths = (batch.column(name).to_pylist() for name in ("host", "path"))
                 matched = automaton.match([host + path for host, path in zip(hosts, paths)])
                 fits = matched[:, : len(globs)].reshape(len(hosts), -1, 2).any(2)
-                fits = np.column_stack([fits, np.ones(len(hosts), bool)])
-                spam = matched[:, len(globs) :].any(1)
-                rule = fits.argmax(1).tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *batch.columns,
-                        pa.array([texts[r] if r < len(texts) else None for r in rule], pa.string()),
-                        pa.array([verdicts[r] if r < len(texts) else "block" if bad else "allow" for r, bad in zip(rule, spam)], pa.string()),
-                    ],
-                    ["page_id", "host", "path", "rule", "verdict"],
-                )
+                spam = matched[:, len(globs) :].any(1).tolist()
+                first = np.where(fits.any(1), fits.argmax(1), -1).tolist()
+                judged = [
+                    (texts[i], verdicts[i]) if i >= 0 else (None, "block" if bad else "allow")
+                    for i, bad in zip(first, spam)
+                ]
+                made = record_batch(judged, rule=pa.string(), verdict=pa.string())
+                names = ["page_id", "host", "path", "rule", "verdict"]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *made.columns], names)
 
     part = lambda group: F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)([^?#]*)", group), F.lit(""))
     host = F.translate(part(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

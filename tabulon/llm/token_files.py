@@ -120,7 +120,8 @@ def write_file(path: str, documents: Iterator[tuple[int | None, bytes]], dtype:
             at += data.nbytes
         footer = json.dumps({"dtype": dtype, "levels": len(index.levels), "sections": sections}).encode()
         out.write(footer + len(footer).to_bytes(4, "little") + MAGIC)
-    return {"documents": len(ends), "tokens": total}
+    first_key, last_key = (keys[0], keys[-1]) if keys else (None, None)
+    return {"first_key": first_key, "last_key": last_key, "documents": len(ends), "tokens": total}
 
 
 class TokenFile:
@@ -182,10 +183,15 @@ def write_token_files(
     """Encode all documents and write them to files in ``folder`` in ascending ``doc_id`` order.
 
     Returns the table of files: ``shard`` (its place in the order), ``path``,
-    ``documents`` and ``tokens``.  Every attempt of a task writes a file of its
+    ``first_key`` and ``last_key`` (null if no document has a key), ``documents``
+    and ``tokens``.  The file whose keys enclose a ``doc_id`` gives its ids through
+    ``TokenFile(path).get(doc_id)``.  Every attempt of a task writes a file of its
     own name, and only those of the attempts that counted are in the table.
     """
 
+    counts = ["first_key", "last_key", "documents", "tokens"]
+    fields = [("shard", pa.int64()), ("path", pa.string()), *((name, pa.int64()) for name in counts)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer_path, dtype), np.array([end_id], dtype).tobytes()
         rows = (row for batch in batches for row in zip(*batch.columns))
@@ -196,10 +202,11 @@ def write_token_files(
         shard = TaskContext.get().partitionId()
         path = f"{folder}/{shard:06d}-{uuid.uuid4().hex}.tok"
         made = write_file(path, (d for part in ([first], documents) for d in part), dtype)
-        yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, **made}])
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, **made}], pa.schema(fields))
 
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return stored(in_order.mapInArrow(run, "shard long, path string, documents long, tokens long"), "token_files")
+    schema = "shard long, path string, first_key long, last_key long, documents long, tokens long"
+    return stored(in_order.mapInArrow(run, schema), "token_files")
 
 
 def read_token_files(files: DataFrame) -> DataFrame:

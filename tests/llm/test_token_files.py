@@ -24,6 +24,16 @@ def test_round_trip_of_odd_documents(odd_documents, tokenizer_dir):
         start += len(ids)
 
 
+def test_any_document_by_its_key(odd_documents, tokenizer_dir, scratch):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    files = tf.write_token_files(odd_documents, path, f"{scratch}/files").collect()
+    tokenizer = Tokenizer.from_file(path)
+    for document in odd_documents.where("doc_id IS NOT NULL").collect():
+        (file,) = [f for f in files if f.first_key is not None and f.first_key <= document.doc_id <= f.last_key]
+        ids = tokenizer.encode(document.text or "", add_special_tokens=False).ids + [tf.END_ID]
+        assert ids in [found.tolist() for found in tf.TokenFile(file.path).get(document.doc_id)]
+
+
 def test_no_documents(no_documents, tokenizer_dir):
     assert tf.stored_token_ids(no_documents, os.path.join(tokenizer_dir, "byte_bpe_50k.json")).count() == 0
 

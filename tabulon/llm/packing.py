@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.encoding import text_encoder
-from tabulon.llm.tables import map_texts, stored
+from tabulon.llm.tables import free_name, map_texts, stored
 from tabulon.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -202,12 +202,15 @@ def _pack_shards(pieces: DataFrame, capacity: int) -> DataFrame:
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Place pieces in sequences of at most ``capacity``: adds ``sequence_id`` and ``offset``.
 
-    ``pieces`` needs ``length`` (1 to ``capacity``); other columns are kept.
+    ``pieces`` needs ``length`` (1 to ``capacity``); other columns are kept and
+    must not have the names of the new ones.
     The pieces of a sequence fill it from 0 without gaps.  Full pieces get a
     sequence of their own.  An empty table gives an empty result.
     """
-    known = stored(pieces.withColumn("uid", F.monotonically_increasing_id()), "packing_pieces")
-    full = known.where(F.col("length") == capacity).select(
+    key = free_name(pieces, "piece_key")
+    known = stored(pieces.withColumn(key, F.monotonically_increasing_id()), "packing_pieces")
+    sizes = known.select(F.col(key).alias("uid"), "length")
+    full = sizes.where(F.col("length") == capacity).select(
         "uid", (-1 - F.col("uid")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
     sequence = Window.partitionBy("shard", "sequence")
@@ -215,12 +218,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     number = lambda pool: ((F.col("shard") * 2 + pool) * SHARD_PIECES * 4 + F.col("sequence")).alias("sequence_id")
     offset = (F.sum("length").over(in_order) - F.col("length")).alias("offset")
 
-    first = _pack_shards(known.where(F.col("length") < capacity).select("uid", "length"), capacity)
+    first = _pack_shards(sizes.where(F.col("length") < capacity), capacity)
     first = stored(first.withColumn("filled", F.sum("length").over(sequence)), "packing_first")
     loose = F.col("filled") < WELL_FILLED * capacity
     tight = first.where(~loose).select("uid", number(0), offset)
     pooled = _pack_shards(first.where(loose).select("uid", "length"), capacity).select("uid", number(1), offset)
-    return known.join(full.union(tight).union(pooled), "uid").drop("uid")
+    return known.join(full.union(tight).union(pooled).withColumnRenamed("uid", key), key).drop(key)
 
 
 def pack_documents(

@@ -75,7 +75,8 @@ def test_crossover_keeps_every_piece_once():
 
 def test_islands_share_their_best_packing(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_PIECES", 60)
-    pieces = spark.createDataFrame([(i, int(n)) for i, n in enumerate(triplets(60, 4))], "piece long, length long")
+    pieces = [(i, int(n), "x") for i, n in enumerate(triplets(60, 4))]
+    pieces = spark.createDataFrame(pieces, "piece long, length long, uid string")
     rows = packing.pack_pieces(pieces, 1000).collect()
-    assert sorted(row.piece for row in rows) == list(range(180))
+    assert sorted(row.piece for row in rows) == list(range(180)) and {row.uid for row in rows} == {"x"}
     assert check_packed(rows, 1000) <= 66

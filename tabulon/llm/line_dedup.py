@@ -57,7 +57,7 @@ def line_keys(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEA
                     words = line.split()
                     if len(words) >= min_words:
                         whole = b" ".join(words)
-                        halves = half_keys(words) if len(words) >= near_words - 1 else []
+                        halves = half_keys(words) if len(words) >= near_words else []
                         rows.append((doc, number, signed_hash(whole), signed_hash(b"\n" + whole), halves))
             long = pa.int64()
             yield record_batch(rows, doc_id=long, line=long, hash=long, more=long, halves=pa.list_(long))
@@ -88,10 +88,12 @@ def neighbourhoods(lines: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, line, words in zip(*(column.to_pylist() for column in batch.columns)):
-                whole, without = deletion_hashes(words.encode().split(b" "))
-                variants, gaps = np.append(without, whole), np.append(np.arange(len(without)), -1)
-                place = {"doc_id": np.full(len(gaps), doc), "line": np.full(len(gaps), line)}
+            if batch.num_rows:
+                hashes = [deletion_hashes(words.encode().split(b" ")) for words in batch.column("words").to_pylist()]
+                sizes = [len(without) + 1 for _, without in hashes]
+                place = {name: np.repeat(batch.column(name).to_numpy(), sizes) for name in ("doc_id", "line")}
+                variants = np.concatenate([np.append(without, whole) for whole, without in hashes])
+                gaps = np.concatenate([np.append(np.arange(size - 1), -1) for size in sizes])
                 yield pa.RecordBatch.from_pydict({**place, "variant": variants, "gap": gaps})
 
     return lines.select("doc_id", "line", "words").mapInArrow(run, f"{LINE}, variant long, gap long")
@@ -166,10 +168,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int
     """Every line that repeats an earlier one (by ``doc_id``, then line number).
 
     Columns: ``doc_id``, ``line`` (from 0), ``edits`` (0 or 1), ``first_doc_id``
-    and ``first_line``, the earliest line found that it repeats.  Words are
-    parted by ASCII white space, and lines are equal if their words are.  Lines of
-    fewer than ``min_words`` words, and documents without ``doc_id``, are left
-    alone.  Rows that share a ``doc_id`` count as one document.  Null texts have no lines.
+    and ``first_line``, the earliest line found that it repeats, which may repeat
+    another itself.  Words are parted by ASCII white space, and lines are equal if
+    their words are.  One word may be replaced, added or dropped between lines of at
+    least ``near_words`` words.  Lines of fewer than ``min_words`` words, and
+    documents without ``doc_id``, are left alone.  Rows that share a ``doc_id``
+    count as one document.  Null texts have no lines.
     """
     lines = stored(line_keys(docs, min_words, near_words), "line_keys")
     first = lines.groupBy("hash", "more").agg(

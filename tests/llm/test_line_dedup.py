@@ -22,7 +22,7 @@ def plain_repeats(docs) -> set:
     for i, (doc, n, words) in enumerate(lines):
         if len(words) >= line_dedup.MIN_WORDS:
             for _, _, other in lines[:i]:
-                near = min(len(words), len(other)) >= line_dedup.NEAR_WORDS - 1 and edit_distance(words, other) <= 1
+                near = min(len(words), len(other)) >= line_dedup.NEAR_WORDS and edit_distance(words, other) <= 1
                 if other == words or near:
                     gone.add((doc, n))
     return gone
@@ -31,7 +31,7 @@ def plain_repeats(docs) -> set:
 def test_against_every_pair(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(40)]
-    lines = [[rng.choice(words) for _ in range(rng.choice((3, 5, 9, 10, 11, 14)))] for _ in range(25)]
+    lines = [[rng.choice(words) for _ in range(rng.choice((3, 5, 9, 10, 11, 12, 14)))] for _ in range(25)]
     docs = []
     for doc in range(40):
         text = []

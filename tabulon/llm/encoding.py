@@ -7,8 +7,8 @@ from string import punctuation
 
 import numpy as np
 
-#: Parts of texts whose ids a worker remembers, about 0.2 GB, and the longest of them in characters.
-KNOWN_PARTS = 1_200_000
+#: Parts of texts whose ids a worker remembers, about 0.25 GB, and the longest of them in characters.
+KNOWN_PARTS = 1_500_000
 KNOWN_CHARS = 100
 
 
@@ -31,14 +31,17 @@ class KnownParts(dict):
 
     def __init__(self, encoder: TextEncoder, space: str):
         super().__init__()
-        self.encoder, self.space, self.words, self.tails = encoder, space, {}, encoder.tails
+        self.encoder, self.space, self.tails = encoder, space, encoder.tails
+        self.tokenize, self.id_bytes = encoder.tokenizer.model.tokenize, encoder.id_bytes
 
     def __missing__(self, part: str) -> bytes | None:
         word = part.rstrip(punctuation)
         if word.isalpha():
-            ids = self.words.get(word) or self.learn_word(word)
-            if len(word) < len(part):
-                ids += self.tails.get(part[len(word) :]) or self.encoder.learn_tail(part[len(word) :])
+            if len(word) == len(part):
+                ids = self._merge(word)
+            else:
+                tail = part[len(word) :]
+                ids = self[word] + (self.tails.get(tail) or self.encoder.learn_tail(tail))
         elif not part or part[0].isspace() or part[-1].isspace():
             ids = None
         elif "\n" in part:
@@ -51,17 +54,14 @@ class KnownParts(dict):
             self[part] = ids
         return ids
 
-    def learn_word(self, word: str) -> bytes:
+    def _merge(self, word: str) -> bytes:
         """Ids of a word of letters, straight from the vocabulary's merges."""
-        encoder = self.encoder
         if word.isascii():
-            written = encoder.ascii_case(word)
+            written = self.encoder.ascii_case(word)
         else:
-            written = encoder.normalize(word).encode().decode("latin-1").translate(encoder.alphabet)
-        ids = b"".join([encoder.id_bytes[token.id] for token in encoder.model.tokenize(self.space + written)])
-        if len(word) <= KNOWN_CHARS:
-            self.words[word] = ids
-        return ids
+            written = self.encoder.normalize(word).encode().decode("latin-1").translate(self.encoder.alphabet)
+        id_bytes = self.id_bytes
+        return b"".join([id_bytes[token.id] for token in self.tokenize(self.space + written)])
 
 
 class TextEncoder:
@@ -82,7 +82,6 @@ class TextEncoder:
         self.dtype = np.dtype(dtype)
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
         self.normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         self.ascii_case = str.lower if self.normalize("A") == "a" else str
         self.alphabet = dict(enumerate(byte_alphabet()))
@@ -106,9 +105,8 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian integers of the chosen type."""
-        stores = self.known, self.known.words, self.firsts, self.firsts.words, self.tails
-        if sum(map(len, stores)) > KNOWN_PARTS:
-            for store in stores:
+        if len(self.known) + len(self.firsts) + len(self.tails) > KNOWN_PARTS:
+            for store in (self.known, self.firsts, self.tails):
                 store.clear()
         first, *parts = text.split(" ")
         try:

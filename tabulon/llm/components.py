@@ -29,9 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     repeats don't matter, and links with a null end or from a node to itself
     are passed over.  Every round replaces the links by fewer and shorter ones
     until each node hangs on the least node of its component; the number of
-    rounds grows with the logarithm of the longest chain.  Hubs are joins on one
-    key, whose large partitions adaptive execution splits.  Links stay in
-    tables; the driver sees one row of totals a round.
+    rounds grows with the logarithm of the longest chain.  The links of a hub pass
+    through a task as a sorted stream and are never held together.  Links stay
+    in tables; the driver sees one row of totals a round.
     """
     directed = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     current = stored(directed.where("a IS NOT NULL AND b IS NOT NULL AND a != b").distinct(), "components")

@@ -129,7 +129,8 @@ def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     ``distinct`` holds the first place of each different line with its half keys.
     """
     keyed = distinct.select("doc_id", "line", F.explode("halves").alias("half"))
-    shared = keyed.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
+    # Counts that join their own rows are tables, so the join can be split at keys of very many lines.
+    shared = stored(keyed.groupBy("half").agg(F.count("*").alias("n")).where("n > 1"), "line_halves")
     places = keyed.join(shared, "half", "left_semi").select("doc_id", "line").distinct()
     lines = stored(lines_at(docs, places), "line_candidates")
     at = F.struct("doc_id", "line").alias("at")
@@ -137,8 +138,8 @@ def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
     # Replaced word: equal variants with the gap at the same place; the earliest stands for all.
     cut = variants.where("gap >= 0")
-    first = cut.groupBy("variant", "gap").agg(F.min("at").alias("earlier"), F.count("*").alias("n")).where("n > 1")
-    replaced = cut.join(first, ["variant", "gap"])
+    first = cut.groupBy("variant", "gap").agg(F.min("at").alias("earlier"), F.count("*").alias("n"))
+    replaced = cut.join(stored(first.where("n > 1"), "line_variant_firsts"), ["variant", "gap"])
     # Added or dropped word: a variant of the longer line equals the whole shorter one.
     whole = variants.where("gap < 0").select("variant", F.col("at").alias("shorter"))
     grown = cut.join(whole, "variant").groupBy("variant", "shorter").agg(F.min("at").alias("longer"))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.llm.tables import record_batch
+from tabulon.llm.tables import record_batch, stored
 from tabulon.sources.tables import read_table
 
 WINDOW_WORDS = 35
@@ -119,8 +119,10 @@ def _judge(docs: DataFrame, window: int, finish: Callable[[list[bytes]], str], n
     same = F.xxhash64("text"), F.crc32("text"), F.length("text")
     hashed = texts.select("doc_id", *(h.alias(f"h{i}") for i, h in enumerate(same)))
     groups = hashed.groupBy("h0", "h1", "h2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    # As a table of its own, so the join can be split where one text has very many copies.
+    groups = stored(groups.where("n > 1"), "copied_texts")
     is_first = (F.col("doc_id") == F.col("first")).alias("is_first")
-    copied = hashed.join(groups.where("n > 1"), ["h0", "h1", "h2"]).select("doc_id", is_first).distinct()
+    copied = hashed.join(groups, ["h0", "h1", "h2"]).select("doc_id", is_first).distinct()
     texts = texts.join(copied, "doc_id", "left")
     compared = texts.where("coalesce(is_first, true)")
 

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from tabulon.llm.tables import free_name, record_batch, stored
 from tabulon.sources.tables import read_table
 
-#: Shorter lines are left alone; from NEAR_WORDS words on, one word may differ.
-MIN_WORDS = 5
+#: From so many words on, one word may differ; shorter lines must be equal.
 NEAR_WORDS = 10
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -45,8 +44,8 @@ def half_keys(words: list[bytes]) -> list[int]:
     return keys
 
 
-def line_keys(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
-    """A row for each line of at least ``min_words`` words: its place, a 128-bit hash in two parts, half keys."""
+def line_keys(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
+    """A row for each line with a word in it: its place, a 128-bit hash in two parts, half keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,7 +54,7 @@ def line_keys(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEA
                 doc = doc.as_py()
                 for number, line in enumerate((text.as_py() or "").encode().split(b"\n")):
                     words = line.split()
-                    if len(words) >= min_words:
+                    if words:
                         whole = b" ".join(words)
                         halves = half_keys(words) if len(words) >= near_words else []
                         rows.append((doc, number, signed_hash(whole), signed_hash(b"\n" + whole), halves))
@@ -165,18 +164,18 @@ def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     return verified.groupBy("at").agg(F.min("earlier").alias("earlier"))
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     """Every line that repeats an earlier one (by ``doc_id``, then line number).
 
     Columns: ``doc_id``, ``line`` (from 0), ``edits`` (0 or 1), ``first_doc_id``
     and ``first_line``, the earliest line found that it repeats, which may repeat
     another itself.  Words are parted by ASCII white space, and lines are equal if
     their words are.  One word may be replaced, added or dropped between lines of at
-    least ``near_words`` words.  Lines of fewer than ``min_words`` words, and
-    documents without ``doc_id``, are left alone.  Rows that share a ``doc_id``
+    least ``near_words`` words.  Lines without words, and documents without ``doc_id``,
+    are left alone.  Rows that share a ``doc_id``
     count as one document.  Null texts have no lines.
     """
-    lines = stored(line_keys(docs, min_words, near_words), "line_keys")
+    lines = stored(line_keys(docs, near_words), "line_keys")
     first = lines.groupBy("hash", "more").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.any_value("halves").alias("halves")
     )
@@ -203,13 +202,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     """``docs`` with all columns, their texts without repeated lines (see ``repeated_lines``).
 
     No row goes; a document that only repeats others keeps an empty text.
     """
     key, lines = free_name(docs, "repeated_in"), free_name(docs, "repeated_lines")
-    repeated = repeated_lines(docs, min_words, near_words)
+    repeated = repeated_lines(docs, near_words)
     gone = repeated.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("line").alias(lines))
     text = docs.columns.index("text")
     n = len(docs.columns)

@@ -20,7 +20,7 @@ def plain_repeats(docs) -> set:
     lines = sorted({(doc, n, tuple(line.encode().split())) for doc, text in docs if doc is not None and text for n, line in enumerate(text.split("\n"))})
     gone = set()
     for i, (doc, n, words) in enumerate(lines):
-        if len(words) >= line_dedup.MIN_WORDS:
+        if words:
             for _, _, other in lines[:i]:
                 near = min(len(words), len(other)) >= line_dedup.NEAR_WORDS and edit_distance(words, other) <= 1
                 if other == words or near:
@@ -31,7 +31,7 @@ def plain_repeats(docs) -> set:
 def test_against_every_pair(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(40)]
-    lines = [[rng.choice(words) for _ in range(rng.choice((3, 5, 9, 10, 11, 12, 14)))] for _ in range(25)]
+    lines = [[rng.choice(words) for _ in range(rng.choice((1, 3, 5, 9, 10, 11, 12, 14)))] for _ in range(25)]
     docs = []
     for doc in range(40):
         text = []
@@ -56,6 +56,14 @@ def test_against_every_pair(spark):
         assert (r.first_doc_id, r.first_line) < (r.doc_id, r.line) and edit_distance(one, other) <= r.edits
 
 
+def test_short_lines_repeat_and_blank_lines_stay(spark):
+    text = "All rights reserved.\n\nEnd\n \nAll  rights reserved.\nAll rights deserved."
+    docs = spark.createDataFrame([(1, text), (2, "End\n\nNew")], "doc_id long, text string")
+    found = line_dedup.repeated_lines(docs).select("doc_id", "line", "edits", "first_doc_id", "first_line").collect()
+    assert sorted(map(tuple, found)) == [(1, 4, 0, 1, 0), (2, 0, 0, 1, 2)]
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}[2] == "\nNew"
+
+
 def test_odd_documents_keep_rows_and_columns(odd_documents):
     shorter = line_dedup.remove_repeated_lines(odd_documents)
     assert shorter.schema == odd_documents.schema

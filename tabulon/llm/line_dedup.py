@@ -1,10 +1,17 @@
-"""Removal of lines that repeat an earlier line, exactly or with one word changed.
+"""Removal of lines that repeat an earlier line, exactly or with a few words changed.
 
-Equal lines meet by hash.  Lines with one word replaced, added or dropped meet by
-their deletion neighbourhood: every line emits the hashes of all sequences with
-one word deleted, and equal ones are joined.  Only lines that can have such a
-partner do so: one edit leaves the first or the last half of a line's words
-unchanged, so a line whose halves occur nowhere else is left out.
+Equal lines meet by hash.  Two lines also count as repeats if one word in ten of
+the shorter one is replaced, added or dropped (in lines under 20 words, one word).
+
+Short lines with one edit between them meet by their deletion neighbourhood: every
+line emits the hashes of all sequences with one word deleted, and equal ones are
+joined.  Only lines that can have such a partner do so: one edit leaves the first or
+the last half of a line's words unchanged, so a line whose halves occur nowhere else
+is left out.
+
+Long lines meet by runs of words.  Each emits its runs with the smallest hashes, as
+many as it takes for more of them to lie apart than edits are allowed.  If two lines
+shared none of these, every such run of one of them would have an edit in it.
 """
 
 from __future__ import annotations
@@ -20,8 +27,14 @@ from pyspark.sql import functions as F
 from tabulon.llm.tables import free_name, record_batch, stored
 from tabulon.sources.tables import read_table
 
-#: From so many words on, one word may differ; shorter lines must be equal.
-NEAR_WORDS = 10
+#: From so many words on, lines may differ; shorter ones must be equal.
+NEAR_WORDS = 5
+#: One edit is allowed for so many words, and one in shorter lines.
+WORDS_AN_EDIT = 10
+#: From so many words on, more than one edit is allowed.
+LONG_WORDS = 2 * WORDS_AN_EDIT
+#: Words in a run.  Every long line has room for more runs side by side than edits are allowed.
+RUN_WORDS = 5
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 LINE = "doc_id long, line long"
@@ -44,25 +57,62 @@ def half_keys(words: list[bytes]) -> list[int]:
     return keys
 
 
+def allowed_edits(words: int) -> int:
+    """Words that may differ between a line of so many words and a longer or equally long one."""
+    return max(1, words // WORDS_AN_EDIT)
+
+
+def run_hashes(words: list[bytes]) -> np.ndarray:
+    """Hash of the run that starts at each word, as far as there are RUN_WORDS words left."""
+    hashes = word_hashes(words)
+    count = max(0, len(words) - RUN_WORDS + 1)
+    runs = np.zeros(count, np.uint64)
+    for i in range(RUN_WORDS):
+        runs = runs * np.uint64(FACTOR) + hashes[i : i + count]
+    return runs
+
+
+def run_keys(runs: np.ndarray, edits: int) -> list[int]:
+    """The smallest hashes of a line's runs, up to the one that makes ``edits + 1`` of them lie apart."""
+    order = np.argsort(runs, kind="stable")
+    near = bytearray(len(runs) + 2 * RUN_WORDS)  # runs that overlap one counted before
+    apart = size = 0
+    for size, at in enumerate(order.tolist(), 1):
+        if not near[at + RUN_WORDS]:
+            near[at + 1 : at + 2 * RUN_WORDS] = b"\1" * (2 * RUN_WORDS - 1)
+            apart += 1
+            if apart > edits:
+                break
+    return list(set(runs[order[:size]].view(np.int64).tolist()))
+
+
 def line_keys(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
-    """A row for each line with a word in it: its place, a 128-bit hash in two parts, half keys."""
+    """A row for each line with a word in it: its place, a 128-bit hash in two parts, half keys and run keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, text in zip(*batch.columns):
-                doc = doc.as_py()
-                for number, line in enumerate((text.as_py() or "").encode().split(b"\n")):
-                    words = line.split()
+                doc, text = doc.as_py(), (text.as_py() or "").encode()
+                lines = [line.split() for line in text.split(b"\n")]
+                long_words = max(LONG_WORDS, near_words)
+                hashes = run_hashes(text.split()) if max(map(len, lines)) >= long_words else None
+                start = 0
+                for number, words in enumerate(lines):
                     if words:
-                        whole = b" ".join(words)
-                        halves = half_keys(words) if len(words) >= near_words else []
-                        rows.append((doc, number, signed_hash(whole), signed_hash(b"\n" + whole), halves))
+                        n, whole = len(words), b" ".join(words)
+                        halves = half_keys(words) if near_words <= n <= LONG_WORDS else []
+                        runs = []
+                        if n >= long_words:
+                            runs = run_keys(hashes[start : start + n - RUN_WORDS + 1], allowed_edits(n))
+                        rows.append((doc, number, signed_hash(whole), signed_hash(b"\n" + whole), halves, runs))
+                        start += n
             long = pa.int64()
-            yield record_batch(rows, doc_id=long, line=long, hash=long, more=long, halves=pa.list_(long))
+            keys = pa.list_(long)
+            yield record_batch(rows, doc_id=long, line=long, hash=long, more=long, halves=keys, runs=keys)
 
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    return known.mapInArrow(run, f"{LINE}, hash long, more long, halves array<long>")
+    return known.mapInArrow(run, f"{LINE}, hash long, more long, halves array<long>, runs array<long>")
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -98,11 +148,32 @@ def neighbourhoods(lines: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line", "words").mapInArrow(run, f"{LINE}, variant long, gap long")
 
 
-def within_one_edit(one: str, other: str) -> bool:
-    """True if the word sequences differ by at most one replaced, added or dropped word."""
+def word_edits(one: str, other: str) -> int | None:
+    """Words replaced, added or dropped between two lines, or None if that is more than allowed."""
     a, b = sorted((one.split(" "), other.split(" ")), key=len)
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return len(b) - len(a) <= 1 and a[same + (len(a) == len(b)) :] == b[same + 1 :]
+    most = allowed_edits(len(a))
+    if len(b) - len(a) > most or len(set(b).difference(a)) > most:
+        return None
+    start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    a, b = a[start:], b[start:]
+    end = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), len(a))
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    if not a:
+        return len(b)
+    # Myers' bit-parallel edit distance: bits tell where a column of distances rises and falls.
+    places: dict[str, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    full, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    up, down, edits = full, 0, len(a)
+    for word in b:
+        same = places.get(word, 0)
+        diagonal = (((same & up) + up) ^ up) | same | down
+        rises, falls = down | ~(diagonal | up) & full, up & diagonal
+        edits += bool(rises & last) - bool(falls & last)
+        rises, falls = (rises << 1 | 1) & full, falls << 1 & full
+        up, down = falls | ~(same | down | rises) & full, rises & (same | down)
+    return edits if edits <= most else None
 
 
 def lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -122,16 +193,8 @@ def lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, f"{LINE}, words string").dropDuplicates(["doc_id", "line"])
 
 
-def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Distinct lines that are one edit away from an earlier one: their place and that of the earlier line.
-
-    ``distinct`` holds the first place of each different line with its half keys.
-    """
-    keyed = distinct.select("doc_id", "line", F.explode("halves").alias("half"))
-    # Counts that join their own rows are tables, so the join can be split at keys of very many lines.
-    shared = stored(keyed.groupBy("half").agg(F.count("*").alias("n")).where("n > 1"), "line_halves")
-    places = keyed.join(shared, "half", "left_semi").select("doc_id", "line").distinct()
-    lines = stored(lines_at(docs, places), "line_candidates")
+def one_edit_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs of lines (``at``, ``earlier``) that seem to be one edit apart, by their deletion neighbourhoods."""
     at = F.struct("doc_id", "line").alias("at")
     variants = stored(neighbourhoods(lines).select("variant", "gap", at), "line_variants")
 
@@ -143,48 +206,81 @@ def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     whole = variants.where("gap < 0").select("variant", F.col("at").alias("shorter"))
     grown = cut.join(whole, "variant").groupBy("variant", "shorter").agg(F.min("at").alias("longer"))
     longer = cut.join(whole, "variant").select("at", F.col("shorter").alias("earlier"))
-    pairs = (
+    return (
         replaced.select("at", "earlier")
         .union(longer)
         .union(grown.select(F.col("shorter").alias("at"), F.col("longer").alias("earlier")))
         .where("earlier < at")
         .distinct()
     )
-    # Hashes can agree by chance, so the words decide.
+
+
+def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``pairs`` whose words differ by no more than allowed, with ``edits``; the earliest partner of each line."""
     text = lines.select(F.struct("doc_id", "line").alias("at"), "words")
     earlier = text.select(F.col("at").alias("earlier"), F.col("words").alias("earlier_words"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = batch.column("words").to_pylist(), batch.column("earlier_words").to_pylist()
-            yield batch.select(["at", "earlier"]).filter(pa.array(map(within_one_edit, one, other), pa.bool_()))
+            edits = pa.array(map(word_edits, one, other), pa.int32())
+            yield batch.select(["at", "earlier"]).append_column("edits", edits).filter(edits.is_valid())
 
     place = "struct<doc_id: bigint, line: bigint>"
-    verified = pairs.join(text, "at").join(earlier, "earlier").mapInArrow(verify, f"at {place}, earlier {place}")
-    return verified.groupBy("at").agg(F.min("earlier").alias("earlier"))
+    near = pairs.join(text, "at").join(earlier, "earlier")
+    near = near.mapInArrow(verify, f"at {place}, earlier {place}, edits int")
+    return near.groupBy("at").agg(F.min(F.struct("earlier", "edits")).alias("near")).select("at", "near.*")
+
+
+def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Distinct lines that are a few edits away from an earlier one: their place, that of the earlier line, ``edits``.
+
+    ``distinct`` holds the first place of each different line with its half keys and run keys.
+    """
+    at = F.struct("doc_id", "line").alias("at")
+    # Counts that join their own rows are tables, so the join can be split at keys of very many lines.
+    keyed = distinct.select(at, F.explode("halves").alias("half"))
+    shared = stored(keyed.groupBy("half").agg(F.count("*").alias("n")).where("n > 1"), "line_halves")
+    short = keyed.join(shared, "half", "left_semi").select("at.*").distinct()
+    keyed = distinct.select(at, F.explode("runs").alias("run"))
+    first = keyed.groupBy("run").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
+    runs = stored(keyed.join(stored(first.drop("n"), "line_run_firsts"), "run"), "line_runs")
+
+    places = short.withColumn("short", F.lit(True)).union(runs.select("at.*").distinct().withColumn("short", F.lit(False)))
+    places = stored(places, "line_places")
+    lines = stored(lines_at(docs, places), "line_candidates")
+    one_edit = one_edit_pairs(lines.join(places.where("short"), ["doc_id", "line"], "left_semi"))
+
+    # Most lines of a large group are near its first one; only the others are compared with all earlier ones.
+    to_first = runs.where("first < at").select("at", F.col("first").alias("earlier")).distinct()
+    near = stored(verified(one_edit.union(to_first).distinct(), lines), "line_near_firsts")
+    others = runs.where("first < at").join(near, "at", "left_anti").select("run", "at", "first")
+    partners = runs.select("run", F.col("at").alias("earlier"))
+    pairs = others.join(partners, "run").where("earlier < at AND earlier > first").select("at", "earlier").distinct()
+    return near.union(verified(pairs, lines))
 
 
 def repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     """Every line that repeats an earlier one (by ``doc_id``, then line number).
 
-    Columns: ``doc_id``, ``line`` (from 0), ``edits`` (0 or 1), ``first_doc_id``
+    Columns: ``doc_id``, ``line`` (from 0), ``edits`` (0: equal), ``first_doc_id``
     and ``first_line``, the earliest line found that it repeats, which may repeat
     another itself.  Words are parted by ASCII white space, and lines are equal if
-    their words are.  One word may be replaced, added or dropped between lines of at
-    least ``near_words`` words.  Lines without words, and documents without ``doc_id``,
+    their words are.  Between lines of at least ``near_words`` words, one word for every
+    ten of the shorter line, and at least one, may be replaced, added or dropped.  Lines without words, and documents without ``doc_id``,
     are left alone.  Rows that share a ``doc_id``
     count as one document.  Null texts have no lines.
     """
     lines = stored(line_keys(docs, near_words), "line_keys")
     first = lines.groupBy("hash", "more").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.any_value("halves").alias("halves")
+        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), *(F.any_value(keys).alias(keys) for keys in ("halves", "runs"))
     )
     first = stored(first, "line_firsts")
-    near = near_repeats(docs, first.select("first.doc_id", "first.line", "halves"))
+    near = near_repeats(docs, first.select("first.doc_id", "first.line", "halves", "runs"))
     fate = (
         first.join(near, F.col("first") == F.col("at"), "left")
         .where("n > 1 OR earlier IS NOT NULL")
-        .select("hash", "more", "first", "earlier")
+        .select("hash", "more", "first", "earlier", F.coalesce("edits", F.lit(0)).alias("edits"))
     )
     earliest = F.coalesce("earlier", "first")
     return (
@@ -194,7 +290,7 @@ def repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
         .select(
             "doc_id",
             "line",
-            F.when(F.col("earlier").isNull(), 0).otherwise(1).alias("edits"),
+            "edits",
             earliest["doc_id"].alias("first_doc_id"),
             earliest["line"].alias("first_line"),
         )

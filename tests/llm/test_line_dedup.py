@@ -22,7 +22,8 @@ def plain_repeats(docs) -> set:
     for i, (doc, n, words) in enumerate(lines):
         if words:
             for _, _, other in lines[:i]:
-                near = min(len(words), len(other)) >= line_dedup.NEAR_WORDS and edit_distance(words, other) <= 1
+                shorter = min(len(words), len(other))
+                near = shorter >= 5 and edit_distance(words, other) <= max(1, shorter // 10)
                 if other == words or near:
                     gone.add((doc, n))
     return gone
@@ -56,6 +57,24 @@ def test_against_every_pair(spark):
         assert (r.first_doc_id, r.first_line) < (r.doc_id, r.line) and edit_distance(one, other) <= r.edits
 
 
+def test_longer_lines_may_have_more_edits(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(60)]
+    lines = [[rng.choice(words) for _ in range(n)] for n in (5, 7, 19, 20, 21, 29, 30, 44, 60, 101)]
+    docs = []
+    for doc in range(150):
+        line = list(rng.choice(lines))
+        for _ in range(rng.randint(0, len(line) // 12 + 1)):
+            at = rng.randrange(len(line))
+            line[at : at + rng.randint(0, 1)] = rng.choices(words, k=rng.randint(0, 1))
+        docs.append((doc, " ".join(line)))
+    found = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.line) for r in found} == plain_repeats(docs)
+    text = dict(docs)
+    assert all(edit_distance(text[r.doc_id].split(), text[r.first_doc_id].split()) == r.edits for r in found)
+    assert max(r.edits for r in found) > 5
+
+
 def test_short_lines_repeat_and_blank_lines_stay(spark):
     text = "All rights reserved.\n\nEnd\n \nAll  rights reserved.\nAll rights deserved."
     docs = spark.createDataFrame([(1, text), (2, "End\n\nNew")], "doc_id long, text string")

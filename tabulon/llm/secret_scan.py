@@ -42,26 +42,41 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Every candidate of every text with its surroundings.
 
     Columns: those of ``docs`` but ``text`` and ``path``, then ``word`` (the
-    number of the word that holds it, from 0), ``candidate``, ``neighbours`` (the
-    letters of two words before it, of what stands before it in its own word, and
-    of the word after it) and ``path``.
+    number of the word that holds it, from 0), ``part`` (its number among the
+    candidates of that word, from 0), ``candidate``, ``neighbours`` (the letters of
+    two words before it, of what stands before it in its own word, back to the
+    candidate before, and of the word after it) and ``path``.
     """
     words = F.split("text", r"[ \t-\r]+")
     letters = lambda word: F.lower(F.regexp_replace(F.coalesce(word, F.lit("")), "[^A-Za-z]", ""))
     word = lambda i: F.try_element_at(F.col("_words"), i + 1)
 
     def surroundings(i: Column) -> Column:
-        found = F.regexp_extract(word(i), RUN, 0)
-        around = [F.when(i >= n, word(F.greatest(i - n, F.lit(0)))) for n in (2, 1)]
-        near = F.array(*map(letters, [*around, F.split_part(word(i), found, F.lit(1)), word(i + 1)]))
-        return F.struct(i.alias("word"), found.alias("candidate"), F.array_remove(near, "").alias("neighbours"))
+        before = [letters(F.when(i >= n, word(F.greatest(i - n, F.lit(0))))) for n in (2, 1)]
+        return F.struct(
+            i.alias("word"), word(i).alias("text"), F.array(*before).alias("before"), letters(word(i + 1)).alias("after")
+        )
+
+    def part(candidate: Column, lead: Column) -> Column:
+        return F.struct(candidate.alias("candidate"), letters(lead).alias("lead"))
 
     kept = [c for c in docs.columns if c not in ("text", path)]
     numbers = F.sequence(F.lit(0), F.size("_words") - 1)
     holds = F.filter(numbers, lambda i: (F.length(word(i)) >= MIN_CHARS) & word(i).rlike(RUN))
     found = docs.where(F.col("text").rlike(RUN)).select(*kept, F.col(path).alias("_path"), words.alias("_words"))
     each = found.select(*kept, "_path", F.explode(F.transform(holds, surroundings)).alias("_at"))
-    return each.select(*kept, "_at.*", F.col("_path").alias("path"))
+    # Between the candidates of a word stand the pieces it splits into; the last piece leads to none.
+    parts = F.zip_with(F.regexp_extract_all("_at.text", F.lit(RUN), F.lit(0)), F.split("_at.text", RUN, -1), part)
+    every = each.select(*kept, "_path", "_at", F.posexplode(parts).alias("_part", "_found"))
+    near = F.concat("_at.before", F.array("_found.lead", "_at.after"))
+    return every.where("_found.candidate IS NOT NULL").select(
+        *kept,
+        "_at.word",
+        F.col("_part").alias("part"),
+        "_found.candidate",
+        F.array_remove(near, "").alias("neighbours"),
+        F.col("_path").alias("path"),
+    )
 
 
 def measured(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -99,7 +114,7 @@ def train(findings: DataFrame, dictionary: list[str], seed: int = 7) -> Pipeline
 def scan(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Every candidate in ``docs`` with the forest's verdict.
 
-    Columns: ``doc_id``, ``word``, ``candidate``, ``probability`` and
+    Columns: ``doc_id``, ``word``, ``part``, ``candidate``, ``probability`` and
     ``is_secret``.  ``findings`` are labelled texts (see ``train``).  Null and
     empty texts have no candidates; a null ``source`` is no path; repeated rows are
     judged alike; further columns are not looked at.
@@ -109,5 +124,5 @@ def scan(docs: DataFrame, findings: DataFrame) -> DataFrame:
     judged = model.transform(measured(candidates(docs.select("doc_id", "text", "source")), dictionary))
     probability = vector_to_array("probability")[1]
     return judged.select(
-        "doc_id", "word", "candidate", probability.alias("probability"), (probability >= 0.5).alias("is_secret")
+        "doc_id", "word", "part", "candidate", probability.alias("probability"), (probability >= 0.5).alias("is_secret")
     )

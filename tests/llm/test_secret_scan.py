@@ -41,6 +41,19 @@ def test_candidates_and_their_neighbours(spark):
     assert found == [(1, 2, "Abc123def456ghi789", ["set", "the", "apikey", "now"]), (1, 4, "0123456789abcdef==", ["apikeyAbcdefghi".lower(), "now", "end"])]
 
 
+def test_every_candidate_of_a_word(spark):
+    # Made-up address and token.
+    text = "see https://api.example.com/v1/users/12345/files?token=ghp_16C7e42F292c6912E7&again=ghp_16C7e42F292c6912E7 now"
+    docs = spark.createDataFrame([(1, text, None)], "doc_id long, text string, source string")
+    found = [(r.word, r.part, r.candidate, r.neighbours) for r in secret_scan.candidates(docs).orderBy("part").collect()]
+    token = "ghp_16C7e42F292c6912E7"
+    assert found == [
+        (1, 0, "com/v1/users/12345/files", ["see", "httpsapiexample", "now"]),
+        (1, 1, token, ["see", "token", "now"]),
+        (1, 2, token, ["see", "again", "now"]),
+    ]
+
+
 def test_odd_documents(odd_documents, no_documents, findings):
     assert secret_scan.scan(odd_documents, findings).count() == 0
     assert secret_scan.scan(no_documents, findings).count() == 0

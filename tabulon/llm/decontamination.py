@@ -4,7 +4,8 @@ An item may differ from its copy in a share of its characters.  Cut into one
 piece more than the edits allowed, it keeps at least one piece unchanged in
 every such copy.  All pieces are searched at once with an Aho-Corasick
 automaton; around each hit, Myers' bit-parallel algorithm finds the true
-edit distance of the whole item.
+edit distance of the whole item.  Short items have to stand in the text unchanged
+and as whole words.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from tabulon.sources.tables import read_table
 
 #: Edits allowed per character of an item.
 EDIT_SHARE = 0.08
-#: Shorter items say too little to tell a copy from chance.
-MIN_CHARS = 50
+#: Shorter items say too little to tell an edited copy from chance, so they must be unchanged.
+EDITED_CHARS = 50
 #: Characters of items that one pass over the documents searches for.
 BLOCK_CHARS = 1_000_000
 WORD = re.compile(r"\w+")
+#: Letters of scripts that put no spaces between words: Thai to Myanmar, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 Items = list[tuple[int, str]]
 
@@ -35,6 +38,14 @@ def normal(text: str) -> str:
     return " ".join(WORD.findall(text.lower()))
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """True if no word of the normal ``text`` is cut at ``start`` or ``end``."""
+    return all(
+        at in (0, len(text)) or " " in text[at - 1 : at + 1] or UNSPACED.search(text, at - 1, at + 1)
+        for at in (start, end)
+    )
+
+
 class Pattern:
     """An item prepared for approximate search."""
 
@@ -71,9 +82,13 @@ class ItemSearch:
     def __init__(self, items: Items, edit_share: float):
         import ahocorasick
 
-        self.patterns = {}
+        self.patterns, self.short = {}, set()
         pieces = defaultdict(list)
         for item, text in items:
+            if len(text) < EDITED_CHARS:
+                self.short.add(item)
+                pieces[text].append((item, len(text)))
+                continue
             edits = int(len(text) * edit_share)
             self.patterns[item] = Pattern(text, edits)
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
@@ -87,10 +102,14 @@ class ItemSearch:
     def find(self, text: str) -> Iterator[tuple[int, int]]:
         """Each item that the text contains, with its edit distance."""
         text = normal(text)
-        starts = defaultdict(set)
+        starts, unchanged = defaultdict(set), set()
         for at, places in self.automaton.iter(text):
             for item, end in places:
-                starts[item].add(at + 1 - end)
+                if item not in self.short:
+                    starts[item].add(at + 1 - end)
+                elif item not in unchanged and whole_words(text, at + 1 - end, at + 1):
+                    unchanged.add(item)
+                    yield item, 0
         for item, found in starts.items():
             pattern = self.patterns[item]
             reach = pattern.size + pattern.edits
@@ -111,7 +130,7 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     for item, text in items.toLocalIterator():
         text = normal(text)
-        if len(text) >= MIN_CHARS:
+        if text:
             if block and size + len(text) > BLOCK_CHARS:
                 yield block
                 block, size = [], 0
@@ -126,7 +145,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
 
     ``benchmark`` (``item_id``, ``text``) is searched in blocks, each in one pass
     over the documents; nothing is shuffled, so common passages do no harm.
-    Items that are null or shorter than ``MIN_CHARS`` are not searched.  Null and
+    Items shorter than ``EDITED_CHARS`` match only unchanged and as whole words; those
+    that are null or have no word are not searched.  Null and
     empty texts match nothing; repeated rows match alike; further columns are
     not looked at.
     """

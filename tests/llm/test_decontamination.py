@@ -69,6 +69,16 @@ def test_exact_and_edited_copies(spark, benchmark_table, monkeypatch):
     assert {r.doc_id for r in dc.remove_contaminated(docs, benchmark_table).collect()} == {3, 4, 6}
 
 
+def test_short_items_match_unchanged_whole_words(spark):
+    items = [(1, "Who wrote Faust?"), (2, "日本の首都はどこですか"), (3, "?!")]
+    texts = ["Quiz: who wrote  FAUST", "who wrote faustus", "次の問題日本の首都はどこですか答え", "who wrote fausd", "?!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = dc.benchmark_matches(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 0), (2, 2, 0)]
+    assert {r.doc_id for r in dc.remove_contaminated(docs, benchmark).collect()} == {1, 3, 4}
+
+
 def test_odd_documents(odd_documents, no_documents, benchmark_table):
     assert dc.benchmark_matches(odd_documents, benchmark_table).count() == 0
     assert dc.remove_contaminated(odd_documents, benchmark_table).count() == odd_documents.count()

@@ -1,6 +1,7 @@
 """Secrets in documents: candidates by pattern, false positives removed by a random forest.
 
-Any long run of letters, digits and a few signs with a digit in it is a candidate.
+Any long run of letters, digits and a few signs with a digit in it is a candidate,
+and so is whatever is assigned to a name like password, secret, token or key.
 Most are checksums, numbers and identifiers.  A forest trained on labelled
 findings tells them apart by length, character transitions, how much of the
 candidate common words cover, the document's path, and the words next to it.
@@ -20,8 +21,15 @@ from pyspark.sql import functions as F
 
 MIN_CHARS = 16
 RUN = rf"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{{{MIN_CHARS},}}={{0,2}}"
+#: What leads to a value: the end of a credential's name, an equals sign or colon, a quote.
+ASSIGNED = r"(?i)((?:passw(?:or)?d|pwd|passphrase|secret|token|key)s?[\"']?\s*[:=]{1,2}>?\s*[\"']?)(?=[^\s\"'])"
+#: Put before such values while a text is cut into words; no character of any script.
+MARK = "\uffff"
+#: A value ends at its closing quote or, without quotes, before closing signs and the next assignment.
+VALUE = rf"(?<=\"{MARK})[^\s\"]+|(?<='{MARK})[^\s']+|(?<={MARK})(?:(?![&,;][\w-]+=)[^\s\"'])*(?<![.,;:)}}\]{MARK}])"
+CANDIDATE = rf"(?:{VALUE})(?<!{MARK})|{RUN}"
 #: Changes between lower case, upper case, digits and signs.
-TRANSITION = "|".join(f"(?<=[{one}])(?=[{other}])" for one, other in permutations(("a-z", "A-Z", "0-9", "+/_-"), 2))
+TRANSITION = "|".join(f"(?<=[{one}])(?=[{other}])" for one, other in permutations(("a-z", "A-Z", "0-9", "^a-zA-Z0-9"), 2))
 TRIAL_PATH = r"(?i)test|example|sample|fixture|mock|docs?/"
 DICTIONARY_WORDS = 500
 NEIGHBOUR_SLOTS = 256
@@ -47,7 +55,8 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     two words before it, of what stands before it in its own word, back to the
     candidate before, and of the word after it) and ``path``.
     """
-    words = F.split("text", r"[ \t-\r]+")
+    marked = F.regexp_replace(F.translate("text", MARK, "\ufffd"), ASSIGNED, f"$1{MARK}")
+    words = F.split(marked, r"[ \t-\r]+")
     letters = lambda word: F.lower(F.regexp_replace(F.coalesce(word, F.lit("")), "[^A-Za-z]", ""))
     word = lambda i: F.try_element_at(F.col("_words"), i + 1)
 
@@ -62,11 +71,11 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
     kept = [c for c in docs.columns if c not in ("text", path)]
     numbers = F.sequence(F.lit(0), F.size("_words") - 1)
-    holds = F.filter(numbers, lambda i: (F.length(word(i)) >= MIN_CHARS) & word(i).rlike(RUN))
-    found = docs.where(F.col("text").rlike(RUN)).select(*kept, F.col(path).alias("_path"), words.alias("_words"))
+    holds = F.filter(numbers, lambda i: word(i).contains(MARK) | (F.length(word(i)) >= MIN_CHARS) & word(i).rlike(RUN))
+    found = docs.where(F.col("text").rlike(RUN) | F.col("text").rlike(ASSIGNED)).select(*kept, F.col(path).alias("_path"), words.alias("_words"))
     each = found.select(*kept, "_path", F.explode(F.transform(holds, surroundings)).alias("_at"))
     # Between the candidates of a word stand the pieces it splits into; the last piece leads to none.
-    parts = F.zip_with(F.regexp_extract_all("_at.text", F.lit(RUN), F.lit(0)), F.split("_at.text", RUN, -1), part)
+    parts = F.zip_with(F.regexp_extract_all("_at.text", F.lit(CANDIDATE), F.lit(0)), F.split("_at.text", CANDIDATE, -1), part)
     every = each.select(*kept, "_path", "_at", F.posexplode(parts).alias("_part", "_found"))
     near = F.concat("_at.before", F.array("_found.lead", "_at.after"))
     return every.where("_found.candidate IS NOT NULL").select(

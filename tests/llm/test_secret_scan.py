@@ -54,6 +54,14 @@ def test_every_candidate_of_a_word(spark):
     ]
 
 
+def test_values_of_credential_names_are_candidates(spark):
+    # Made-up credentials.
+    text = '''password=Tr0ub4dor&3 then password=CorrectHorseBatteryStaple, {"secret":"a,b;c)","token":"x"} pwd: hunter2. key = 'q&r=1' ?token=abc&user=5 key: "" end'''
+    docs = spark.createDataFrame([(1, text, None)], "doc_id long, text string, source string")
+    found = [r.candidate for r in secret_scan.candidates(docs).orderBy("word", "part").collect()]
+    assert found == ["Tr0ub4dor&3", "CorrectHorseBatteryStaple", "a,b;c)", "x", "hunter2", "q&r=1", "abc"]
+
+
 def test_odd_documents(odd_documents, no_documents, findings):
     assert secret_scan.scan(odd_documents, findings).count() == 0
     assert secret_scan.scan(no_documents, findings).count() == 0

@@ -74,8 +74,8 @@ def fill_missing(defaults: Mapping[str, object]) -> list[Column]:
 
 
 # A date as year-month-day with 1- or 2-digit month and day, optionally
-# followed by a space or 'T' and anything (a time of day, usually).
-_DATE_TEXT = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?$"
+# followed by a space or 'T' and anything (a time of day, usually), line breaks included.
+_DATE_TEXT = r"(?s)^(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?\z"
 
 
 def parse_request_date(text: str | Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.columns import format_score, parse_request_date
-from tabulon.sources.files import write_csv, write_run_parquet
+from tabulon.sources.files import CSV_READ, write_csv, write_run_parquet
 from tabulon.sources.storage import job_path, new_run_id, run_path
 from tabulon.sources.tables import read_table
 
@@ -21,7 +21,7 @@ SCORE_BATCHES = "score_batches"
 STORED_SCHEMA = "request_date date, msisdn_hash string, dummy_score float"
 EXPORTED_SCHEMA = "request_date date, msisdn_hash string, dummy_score string"
 
-_DATE_SQL = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T].*)?$"
+_DATE_SQL = r"(?s)^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T].*)?$"
 _TYPED_SQL = rf"""
 WITH t AS (
   SELECT regexp_replace(request_date_str, '^\s+|\s+$', '', 'g') AS s, request_date_str, msisdn_hash, dummy_score
@@ -81,7 +81,7 @@ def formatted_scores(stored: DataFrame) -> DataFrame:
 def export_scores(spark: SparkSession, stored: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with the formatted scores as CSV; read the export back."""
     write_csv(formatted_scores(stored), path)
-    return spark.read.schema(EXPORTED_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(EXPORTED_SCHEMA).options(**CSV_READ).csv(path)
 
 
 def daily_stats(stored: DataFrame) -> DataFrame:

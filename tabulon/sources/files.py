@@ -20,9 +20,14 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 
+#: How to read CSV whose values may hold line breaks, quotes and backslashes: quotes
+#: within a value are doubled.  Such files aren't split, so each is read by one task.
+CSV_READ = {"header": "true", "multiLine": "true", "escape": '"'}
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header line and inferred column types."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return spark.read.options(**CSV_READ).option("inferSchema", True).csv(path)
 
 
 def read_daily_csv(
@@ -36,7 +41,7 @@ def read_daily_csv(
     """
     return (
         spark.read.schema(schema)
-        .option("header", True)
+        .options(**CSV_READ)
         .option("recursiveFileLookup", True)
         .csv(path)
         .withColumn(source_col, F.col("_metadata.file_path"))
@@ -47,6 +52,7 @@ def csv_options() -> dict[str, str]:
     """Writer options that keep values exactly: no trimming, null as empty field."""
     return {
         "header": "true",
+        "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "nullValue": "",

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabulon.functions.columns import SALES_SCHEMA, bracketed, line_total
 from tabulon.plans.sales import clean_sales
+from tabulon.sources.files import CSV_READ
 from tabulon.sources.keyed import KeyedTable
 
 
@@ -29,7 +30,7 @@ def sales_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1
     """Stream of the rows of daily CSV files under ``folder``, tagged with their file."""
     return (
         spark.readStream.schema(SALES_SCHEMA)
-        .option("header", True)
+        .options(**CSV_READ)
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(folder)

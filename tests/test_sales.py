@@ -145,6 +145,18 @@ def test_upsert_rules_and_idempotence(spark, scratch):
     assert sorted(twice.collect()) == sorted(loaded.collect())
 
 
+def test_values_with_line_breaks_and_quotes_survive(spark, scratch):
+    files = os.path.join(scratch, "files")
+    texts = ["two\nlines", 'a "quoted" word', "back\\slash\\", '"\n,\\"', " , "]
+    _write_day(spark, files, "2023-01-01", [_row(stock_code=str(i), description=text) for i, text in enumerate(texts)])
+    loaded = sales.load_sales_files(spark, files, os.path.join(scratch, "t1"))
+    assert [r.description for r in loaded.orderBy("stock_code").collect()] == texts
+    merged = sales.merge_sales_file(spark, os.path.join(files, "2023-01-01.csv"), os.path.join(scratch, "t2"))
+    assert sorted(merged.collect()) == sorted(loaded.collect())
+    totals = sales.line_totals_from_files(spark, files, os.path.join(scratch, "totals"))
+    assert [r.line_total for r in totals.collect()] == [1.5] * len(texts)
+
+
 def test_null_keys_are_rejected(spark, scratch):
     table = KeyedTable(spark, os.path.join(scratch, "t"))
     rows = spark.createDataFrame([_row(invoice_no=None), _row()], SALES_SCHEMA).withColumn("source_file", F.lit("f"))

@@ -32,6 +32,8 @@ DATES = [
     ("2024-1-5", dt.date(2024, 1, 5)),
     ("2024-01-15T00:00:00", dt.date(2024, 1, 15)),
     ("2024-01-15 08:30", dt.date(2024, 1, 15)),
+    ("2024-01-15 08:30\nnote\n", dt.date(2024, 1, 15)),
+    ("2024-01-15\nnote", None),
     ("2024-02-30", None),
     ("2024/01/15", None),
     ("15.01.2024", None),

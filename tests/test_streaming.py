@@ -23,7 +23,7 @@ DAYS = {
         ("102", "C3", "OTHER  ", 5, "1/2/2023 9:05", -1.0, 19.0, "Y"),
     ],
     "2023-01-03": [
-        ("103", "A1 ", "LATE", 1, None, 0.0, 20.0, "Y"),
+        ("103", "A1 ", 'LATE\nor "later"\\', 1, None, 0.0, 20.0, "Y"),
         ("100", "A1", "THING", 2, "2023-01-01 10:00:00", 1.5, 17.0, "X"),
     ],
 }
@@ -48,6 +48,7 @@ def test_sales_stream_resumes_and_matches_batch_load(spark, scratch):
     streamed = sorted(KeyedTable(spark, table_root).rows().collect())
     batch = sorted(sales.load_sales_files(spark, files, os.path.join(scratch, "batch")).collect())
     assert streamed == batch
+    assert [r.description for r in streamed if r.invoice_no == "103"] == ['LATE\nor "later"\\']
     # a restart with nothing new changes nothing
     load_sales_stream(spark, files, table_root, checkpoint).awaitTermination()
     assert sorted(KeyedTable(spark, table_root).rows().collect()) == batch

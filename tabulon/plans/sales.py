@@ -36,13 +36,13 @@ from tabulon.sources.tables import read_table
 
 INVOICE_LINES = "invoice_lines"
 _COLS = ", ".join(name for name, _ in SALES_COLUMNS)
-_CLEAN_SQL = f"SELECT {_COLS}, source_file FROM invoice_lines WHERE description IS NOT NULL AND customer_id IS NOT NULL"
-_WINNER_ORDER_SQL = (
+SALES_CLEAN_WITH_SOURCE_SQL = f"SELECT {_COLS}, source_file FROM invoice_lines WHERE description IS NOT NULL AND customer_id IS NOT NULL"
+SALES_WINNER_ORDER_SQL = (
     "source_file DESC, quantity DESC, unit_price DESC, description DESC, "
     "invoice_date DESC NULLS LAST, customer_id DESC, country DESC"
 )
 
-SALES_CLEAN_SQL = f"SELECT {_COLS} FROM ({_CLEAN_SQL})"
+SALES_CLEAN_SQL = f"SELECT {_COLS} FROM ({SALES_CLEAN_WITH_SOURCE_SQL})"
 
 SALES_REJECT_COUNTS_SQL = """
 SELECT 'missing_description' AS reason, count(*) FILTER (WHERE description IS NULL) AS rows FROM invoice_lines
@@ -55,26 +55,26 @@ SELECT 'dropped', count(*) FILTER (WHERE description IS NULL OR customer_id IS N
 SALES_KEY_COLLISIONS_SQL = f"""
 SELECT invoice_no, stock_code, count(*) AS rows, count(DISTINCT source_file) AS files,
        count(DISTINCT ({_COLS})) AS versions
-FROM ({_CLEAN_SQL})
+FROM ({SALES_CLEAN_WITH_SOURCE_SQL})
 GROUP BY invoice_no, stock_code
 HAVING count(*) > 1
 """
 
 SALES_KEYED_TABLE_SQL = f"""
-SELECT {_COLS} FROM ({_CLEAN_SQL})
+SELECT {_COLS} FROM ({SALES_CLEAN_WITH_SOURCE_SQL})
 WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code ORDER BY {_WINNER_ORDER_SQL}) = 1
+QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code ORDER BY {SALES_WINNER_ORDER_SQL}) = 1
 """
 
 SALES_MERGE_LAST_FILE_SQL = f"""
-WITH clean AS ({_CLEAN_SQL}),
+WITH clean AS ({SALES_CLEAN_WITH_SOURCE_SQL}),
 last_file AS (SELECT max(source_file) AS f FROM invoice_lines),
 existing AS (
   SELECT * FROM clean WHERE source_file < (SELECT f FROM last_file)
-  QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code ORDER BY {_WINNER_ORDER_SQL}) = 1),
+  QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code ORDER BY {SALES_WINNER_ORDER_SQL}) = 1),
 batch AS (
   SELECT * FROM clean WHERE source_file = (SELECT f FROM last_file)
-  QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code ORDER BY {_WINNER_ORDER_SQL}) = 1)
+  QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code ORDER BY {SALES_WINNER_ORDER_SQL}) = 1)
 SELECT {_COLS} FROM batch
 UNION ALL
 SELECT {_COLS} FROM existing e
@@ -83,14 +83,14 @@ WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.invoice_no = e.invoice_no AND b.
 
 _NULL_SAFE_SAME_SQL = " AND ".join(f"b.{c} IS NOT DISTINCT FROM e.{c}" for c, _ in SALES_COLUMNS)
 SALES_MERGE_CHANGES_SQL = f"""
-WITH clean AS ({_CLEAN_SQL}),
+WITH clean AS ({SALES_CLEAN_WITH_SOURCE_SQL}),
 last_file AS (SELECT max(source_file) AS f FROM invoice_lines),
 existing AS (
   SELECT * FROM clean WHERE source_file < (SELECT f FROM last_file)
-  QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code ORDER BY {_WINNER_ORDER_SQL}) = 1),
+  QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code ORDER BY {SALES_WINNER_ORDER_SQL}) = 1),
 batch AS (
   SELECT * FROM clean WHERE source_file = (SELECT f FROM last_file)
-  QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code ORDER BY {_WINNER_ORDER_SQL}) = 1)
+  QUALIFY row_number() OVER (PARTITION BY invoice_no, stock_code ORDER BY {SALES_WINNER_ORDER_SQL}) = 1)
 SELECT b.invoice_no, b.stock_code,
        CASE WHEN e.invoice_no IS NULL THEN 'inserted'
             WHEN {_NULL_SAFE_SAME_SQL} THEN 'unchanged'
@@ -100,7 +100,7 @@ SELECT b.invoice_no, b.stock_code,
 FROM batch b LEFT JOIN existing e ON b.invoice_no = e.invoice_no AND b.stock_code = e.stock_code
 """
 
-LINE_TOTALS_CLEAN_SQL = f"SELECT quantity * unit_price AS line_total FROM ({_CLEAN_SQL})"
+LINE_TOTALS_CLEAN_SQL = f"SELECT quantity * unit_price AS line_total FROM ({SALES_CLEAN_WITH_SOURCE_SQL})"
 
 LINE_TOTALS_KEYED_SQL = f"SELECT quantity * unit_price AS line_total FROM ({SALES_KEYED_TABLE_SQL})"
 
@@ -114,7 +114,7 @@ GROUP BY invoice_no
 COUNTRY_PROFILE_SQL = f"""
 SELECT country, count(*) AS rows, count(DISTINCT invoice_no) AS invoices,
        count(DISTINCT customer_id) AS customers, count(DISTINCT invoice_date) AS dates
-FROM ({_CLEAN_SQL})
+FROM ({SALES_CLEAN_WITH_SOURCE_SQL})
 GROUP BY country
 """
 
@@ -220,7 +220,7 @@ FROM invoice_lines
 """
 
 DESCRIPTION_TOKEN_COUNTS_SQL = rf"""
-WITH c AS (SELECT row_number() OVER () AS rid, description FROM ({_CLEAN_SQL})),
+WITH c AS (SELECT row_number() OVER () AS rid, description FROM ({SALES_CLEAN_WITH_SOURCE_SQL})),
 t AS (SELECT rid, unnest(regexp_split_to_array(description, '{_WS}')) AS token FROM c)
 SELECT token, count(*) AS occurrences, count(DISTINCT rid) AS row_count
 FROM t WHERE token <> ''
@@ -457,8 +457,11 @@ def invoice_day(text: str = "invoice_date"):
 
 
 def file_day(source: str = "source_file"):
-    """The day a daily file stands for, read from its ``YYYY-MM-DD.csv`` name."""
-    return F.try_to_date(F.regexp_extract(F.col(source), r"(\d{4}-\d{2}-\d{2})\.csv$", 1), "yyyy-MM-dd")
+    """The day a daily file stands for, read from its ``YYYY-MM-DD.csv`` name.
+
+    Spark writes such a file as a folder of parts, which count as the file.
+    """
+    return F.try_to_date(F.regexp_extract(F.col(source), r"(\d{4}-\d{2}-\d{2})\.csv(?:/[^/]*)?$", 1), "yyyy-MM-dd")
 
 
 def sales_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from tabulon.functions.columns import SALES_SCHEMA
 from tabulon.plans import sales, scores
 from tabulon.sources.files import csv_options, read_bracketed_text
 from tabulon.sources.keyed import KeyedTable
+from tabulon.streaming import revenue
+from tabulon.streaming.revenue import daily_revenue, late_lines, update_revenue_stream
 from tabulon.streaming.sales import line_totals_stream, load_sales_stream
 from tabulon.streaming.scores import RAW_SCORE_SCHEMA, export_scores_stream
 
@@ -107,3 +111,32 @@ def test_sales_stream_watches_its_folder(spark, scratch):
     streamed = sorted(KeyedTable(spark, table_root).rows().collect())
     batch = sorted(sales.load_sales_files(spark, files, os.path.join(scratch, "batch")).collect())
     assert streamed == batch
+
+
+def test_daily_revenue_whatever_the_batches(spark, scratch):
+    # Made-up lines: corrected, sent again, a week late, more than a week late, and without a readable day.
+    line = lambda invoice, quantity, day: (invoice, "A1", "THING", quantity, day, 2.0, 17.0, "X")
+    days = {
+        "2023-01-01": [line("1", 1, "2023-01-01 10:00:00"), line("1", 3, "2023-01-01 10:00:00"), line("2", 1, "1/1/2023 9:05")],
+        "2023-01-02": [line("2", 5, "1/1/2023 9:05"), line("3", 1, "2023-01-02 08:00:00"), line("4", 1, "soon")],
+        "2023-01-08": [line("5", 7, "2023-01-01 11:00:00"), line("1", 9, "2023-01-08 10:00:00")],
+        "2023-01-09": [line("1", 8, "2023-01-01 10:00:00"), line("1", 8, "2023-01-01 10:00:00"), line("6", 1, "2022-12-01 10:00:00")],
+    }
+    expected = {("2023-01-01", 3, 30.0, 2), ("2023-01-02", 1, 2.0, 0), ("2023-01-08", 1, 18.0, 0), ("2022-12-01", 0, 0.0, 1), ("None", 0, 0.0, 1)}
+    for files_per_batch, halves in ((1, 2), (10, 1)):
+        root = os.path.join(scratch, str(files_per_batch))
+        files, store, checkpoint = (os.path.join(root, name) for name in ("files", "store", "checkpoint"))
+        for part in range(halves):  # the second half arrives after a stop
+            for day, rows in list(days.items())[part::halves]:
+                spark.createDataFrame(rows, SALES_SCHEMA).coalesce(1).write.options(**csv_options()).csv(os.path.join(files, f"{day}.csv"))
+            update_revenue_stream(spark, files, store, checkpoint, files_per_batch).awaitTermination()
+        assert {(str(r.invoice_day), r.lines, r.revenue, r.late_rows) for r in daily_revenue(spark, store).collect()} == expected
+        assert sorted(r.invoice_no for r in late_lines(spark, store).collect()) == ["1", "1", "4", "6"]
+
+
+def test_a_repeated_batch_changes_nothing(spark, scratch):
+    rows = spark.createDataFrame([("1", "A1", "THING", 2, "2023-01-01 10:00:00", 2.0, 17.0, "X")], SALES_SCHEMA)
+    rows = rows.withColumn("source_file", F.lit("2023-01-02.csv"))
+    for number in (0, 0, 1, 1):
+        revenue._add_lines(scratch, rows, number)
+    assert [tuple(r)[1:] for r in daily_revenue(spark, scratch).collect()] == [(1, 4.0, 0)]

@@ -302,17 +302,21 @@ def line_totals_from_catalog(spark: SparkSession, table_name: str, out_path: str
     return write_line_totals(spark, line_totals(rows), out_path)
 
 
-def _keyed_from_lines(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, KeyedTable]:
-    """A fresh output folder for ``job`` and the keyed table of these tables.
+def keyed_sales(spark: SparkSession, tables_dir: str) -> KeyedTable:
+    """The keyed table of these tables.
 
-    The keyed table is loaded once per tables folder and run, so every
-    report over it reads the same version.
+    It is loaded once per tables folder and run, so every report over it reads
+    the same version.
     """
-    folder = run_path(spark, job)
     table = sales_table(spark, f"{job_path(spark, 'sales_keyed')}/{tables_run_id(tables_dir)}")
     if table.latest() is None:
         table.load(clean_sales(read_table(spark, tables_dir, INVOICE_LINES)))
-    return folder, table
+    return table
+
+
+def _keyed_from_lines(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, KeyedTable]:
+    """A fresh output folder for ``job`` and the keyed table of these tables."""
+    return run_path(spark, job), keyed_sales(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- jobs over a tables folder

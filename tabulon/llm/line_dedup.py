@@ -35,6 +35,10 @@ WORDS_AN_EDIT = 10
 LONG_WORDS = 2 * WORDS_AN_EDIT
 #: Words in a run.  Every long line has room for more runs side by side than edits are allowed.
 RUN_WORDS = 5
+#: How many runs count as common, and about how many documents they are counted in.
+COMMON_RUNS, SAMPLE_DOCUMENTS = 2000, 4000
+#: Documents that a task splits into lines at once.
+SLICE_ROWS = 500
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 LINE = "doc_id long, line long"
@@ -62,16 +66,42 @@ def allowed_edits(words: int) -> int:
     return max(1, words // WORDS_AN_EDIT)
 
 
-def run_hashes(words: list[bytes]) -> np.ndarray:
-    """Hash of the run that starts at each word, as far as there are RUN_WORDS words left."""
+def run_hashes(words: list[bytes], common: np.ndarray) -> np.ndarray:
+    """Hash of the run that starts at each word, as far as there are RUN_WORDS words left.
+
+    Those of ``common`` runs are the greatest: a line sends its smallest hashes, so lines
+    that only share common runs seldom meet.
+    """
     hashes = word_hashes(words)
     count = max(0, len(words) - RUN_WORDS + 1)
     runs = np.zeros(count, np.uint64)
     for i in range(RUN_WORDS):
         runs = runs * np.uint64(FACTOR) + hashes[i : i + count]
+    runs >>= np.uint64(1)
+    if len(common) and count:
+        runs[np.isin(runs, common)] |= np.uint64(1 << 63)
     return runs
 
 
+def common_runs(docs: DataFrame) -> np.ndarray:
+    """Hashes of the most common runs in a bounded sample of documents.
+
+    They only change which runs lines send, never which lines are found.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column("text"):
+                runs = np.unique(run_hashes(text.as_py().encode().split(), np.empty(0, np.uint64)))
+                yield pa.RecordBatch.from_pydict({"run": runs.view(np.int64)})
+
+    every = max(1, docs.count() // SAMPLE_DOCUMENTS)
+    sample = docs.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)).select("text")
+    counts = sample.mapInArrow(run, "run long").groupBy("run").agg(F.count("*").alias("n")).where("n > 2")
+    found = counts.orderBy(F.desc("n"), "run").limit(COMMON_RUNS).select("run").toArrow().column("run")
+    return found.to_numpy().view(np.uint64)
+
+
 def run_keys(runs: np.ndarray, edits: int) -> list[int]:
     """The smallest hashes of a line's runs, up to the one that makes ``edits + 1`` of them lie apart."""
     order = np.argsort(runs, kind="stable")
@@ -88,15 +118,16 @@ def run_keys(runs: np.ndarray, edits: int) -> list[int]:
 
 def line_keys(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     """A row for each line with a word in it: its place, a 128-bit hash in two parts, half keys and run keys."""
+    common = common_runs(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part.slice(at, SLICE_ROWS) for part in batches for at in range(0, part.num_rows, SLICE_ROWS)):
             rows = []
             for doc, text in zip(*batch.columns):
                 doc, text = doc.as_py(), (text.as_py() or "").encode()
                 lines = [line.split() for line in text.split(b"\n")]
                 long_words = max(LONG_WORDS, near_words)
-                hashes = run_hashes(text.split()) if max(map(len, lines)) >= long_words else None
+                hashes = run_hashes(text.split(), common) if max(map(len, lines)) >= long_words else None
                 start = 0
                 for number, words in enumerate(lines):
                     if words:
@@ -232,69 +263,70 @@ def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return near.groupBy("at").agg(F.min(F.struct("earlier", "edits")).alias("near")).select("at", "near.*")
 
 
-def near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Distinct lines that are a few edits away from an earlier one: their place, that of the earlier line, ``edits``.
+def meeting_lines(lines: DataFrame, keys: str, copies: DataFrame) -> DataFrame:
+    """``key`` and ``at`` of each key that several different lines have, as a stored table.
 
-    ``distinct`` holds the first place of each different line with its half keys and run keys.
+    The keys alone are counted first, so the join that fetches their lines can be split at
+    keys of very many lines and leaves out the many keys of one line only.
     """
-    at = F.struct("doc_id", "line").alias("at")
+    keyed = lines.select("doc_id", "line", F.explode(keys).alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Tables of keys are small beside those of lines, so they are hashed rather than sorting both.
+    found = keyed.join(shared.hint("shuffle_hash"), "key", "left_semi")
+    found = found.join(copies.select("at.*"), ["doc_id", "line"], "left_anti")
+    return stored(found.select("key", F.struct("doc_id", "line").alias("at")), f"line_{keys}")
+
+
+def near_repeats(docs: DataFrame, lines: DataFrame, copies: DataFrame) -> DataFrame:
+    """Lines that are a few edits away from an earlier one: their place, that of the earlier line, ``edits``.
+
+    ``lines`` has their half keys and run keys; ``copies`` are those that equal an earlier one.
+    """
+    halves, runs = (meeting_lines(lines, keys, copies) for keys in ("halves", "runs"))
     # Counts that join their own rows are tables, so the join can be split at keys of very many lines.
-    keyed = distinct.select(at, F.explode("halves").alias("half"))
-    shared = stored(keyed.groupBy("half").agg(F.count("*").alias("n")).where("n > 1"), "line_halves")
-    short = keyed.join(shared, "half", "left_semi").select("at.*").distinct()
-    keyed = distinct.select(at, F.explode("runs").alias("run"))
-    first = keyed.groupBy("run").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
-    runs = stored(keyed.join(stored(first.drop("n"), "line_run_firsts"), "run"), "line_runs")
-
-    places = short.withColumn("short", F.lit(True)).union(runs.select("at.*").distinct().withColumn("short", F.lit(False)))
-    places = stored(places, "line_places")
-    lines = stored(lines_at(docs, places), "line_candidates")
-    one_edit = one_edit_pairs(lines.join(places.where("short"), ["doc_id", "line"], "left_semi"))
-
-    # Most lines of a large group are near its first one; only the others are compared with all earlier ones.
-    to_first = runs.where("first < at").select("at", F.col("first").alias("earlier")).distinct()
-    near = stored(verified(one_edit.union(to_first).distinct(), lines), "line_near_firsts")
-    others = runs.where("first < at").join(near, "at", "left_anti").select("run", "at", "first")
-    partners = runs.select("run", F.col("at").alias("earlier"))
-    pairs = others.join(partners, "run").where("earlier < at AND earlier > first").select("at", "earlier").distinct()
-    return near.union(verified(pairs, lines))
+    firsts = runs.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
+    runs = stored(runs.join(stored(firsts.drop("n"), "line_run_firsts"), "key"), "line_runs_with_firsts")
+
+    of = lambda rows, short: rows.select("at.*").distinct().withColumn("short", F.lit(short))
+    places = stored(of(halves, True).union(of(runs, False)), "line_places")
+    texts = stored(lines_at(docs, places), "line_candidates")
+    one_edit = one_edit_pairs(texts.join(places.where("short"), ["doc_id", "line"], "left_semi"))
+
+    # Most lines are near the first line of the group that they share most runs with; only the
+    # others are compared with all earlier lines of their groups.
+    later = runs.where("first < at")
+    shared = later.groupBy("at", "first").agg(F.count("*").alias("n")).groupBy("at")
+    likely = shared.agg(F.max_by("first", "n").alias("earlier"))
+    near = stored(verified(one_edit.union(likely).distinct(), texts), "line_near_firsts")
+    others = later.join(near, "at", "left_anti").select("key", "at")
+    partners = runs.select("key", F.col("at").alias("earlier"))
+    pairs = others.join(partners, "key").where("earlier < at").select("at", "earlier").distinct()
+    return near.union(verified(pairs, texts))
 
 
 def repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     """Every line that repeats an earlier one (by ``doc_id``, then line number).
 
     Columns: ``doc_id``, ``line`` (from 0), ``edits`` (0: equal), ``first_doc_id``
-    and ``first_line``, the earliest line found that it repeats, which may repeat
-    another itself.  Words are parted by ASCII white space, and lines are equal if
-    their words are.  Between lines of at least ``near_words`` words, one word for every
-    ten of the shorter line, and at least one, may be replaced, added or dropped.  Lines without words, and documents without ``doc_id``,
-    are left alone.  Rows that share a ``doc_id``
-    count as one document.  Null texts have no lines.
+    and ``first_line``, an earlier line that it repeats, which may repeat another itself.
+    Words are parted by ASCII white space, and lines are equal if their words are.
+    Between lines of at least ``near_words`` words, one word for every ten of the shorter
+    line, and at least one, may be replaced, added or dropped.  Lines without words, and
+    documents without ``doc_id``, are left alone.  Rows that share a ``doc_id`` count as
+    one document.  Null texts have no lines.
     """
     lines = stored(line_keys(docs, near_words), "line_keys")
-    first = lines.groupBy("hash", "more").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), *(F.any_value(keys).alias(keys) for keys in ("halves", "runs"))
-    )
-    first = stored(first, "line_firsts")
-    near = near_repeats(docs, first.select("first.doc_id", "first.line", "halves", "runs"))
-    fate = (
-        first.join(near, F.col("first") == F.col("at"), "left")
-        .where("n > 1 OR earlier IS NOT NULL")
-        .select("hash", "more", "first", "earlier", F.coalesce("edits", F.lit(0)).alias("edits"))
-    )
-    earliest = F.coalesce("earlier", "first")
-    return (
-        lines.select("doc_id", "line", "hash", "more")
-        .join(fate, ["hash", "more"])
-        .where((F.struct("doc_id", "line") != F.col("first")) | F.col("earlier").isNotNull())
-        .select(
-            "doc_id",
-            "line",
-            "edits",
-            earliest["doc_id"].alias("first_doc_id"),
-            earliest["line"].alias("first_line"),
-        )
-        .distinct()
+    at = F.struct("doc_id", "line")
+    groups = lines.groupBy("hash", "more").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
+    groups = stored(groups.drop("n"), "equal_lines")
+    copies = lines.select("hash", "more", at.alias("at")).join(groups, ["hash", "more"]).where("at > first")
+    copies = stored(copies.select("at", "first").distinct(), "line_copies")
+    near = stored(near_repeats(docs, lines, copies), "near_lines")
+    # A copy of a line that is near an earlier one repeats that as well.
+    of_first = near.select(F.col("at").alias("first"), "earlier", "edits")
+    equal = copies.join(of_first, "first", "left").select("at", F.coalesce("earlier", "first").alias("earlier"), F.coalesce("edits", F.lit(0)).alias("edits"))
+    return equal.union(near.select("at", "earlier", "edits")).select(
+        "at.doc_id", "at.line", "edits", F.col("earlier.doc_id").alias("first_doc_id"), F.col("earlier.line").alias("first_line")
     )
 
 

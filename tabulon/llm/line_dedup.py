@@ -79,12 +79,13 @@ def run_hashes(words: list[bytes], common: np.ndarray) -> np.ndarray:
         runs = runs * np.uint64(FACTOR) + hashes[i : i + count]
     runs >>= np.uint64(1)
     if len(common) and count:
-        runs[np.isin(runs, common)] |= np.uint64(1 << 63)
+        place = np.minimum(np.searchsorted(common, runs), len(common) - 1)
+        runs[common[place] == runs] |= np.uint64(1 << 63)
     return runs
 
 
 def common_runs(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most common runs in a bounded sample of documents.
+    """Sorted hashes of the most common runs in a bounded sample of documents.
 
     They only change which runs lines send, never which lines are found.
     """
@@ -99,7 +100,7 @@ def common_runs(docs: DataFrame) -> np.ndarray:
     sample = docs.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)).select("text")
     counts = sample.mapInArrow(run, "run long").groupBy("run").agg(F.count("*").alias("n")).where("n > 2")
     found = counts.orderBy(F.desc("n"), "run").limit(COMMON_RUNS).select("run").toArrow().column("run")
-    return found.to_numpy().view(np.uint64)
+    return np.sort(found.to_numpy().view(np.uint64))
 
 
 def run_keys(runs: np.ndarray, edits: int) -> list[int]:
@@ -117,7 +118,7 @@ def run_keys(runs: np.ndarray, edits: int) -> list[int]:
 
 
 def line_keys(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
-    """A row for each line with a word in it: its place, a 128-bit hash in two parts, half keys and run keys."""
+    """A row for each line with a word in it: its place, words, a 128-bit hash in two parts, half keys and run keys."""
     common = common_runs(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,14 +137,14 @@ def line_keys(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
                         runs = []
                         if n >= long_words:
                             runs = run_keys(hashes[start : start + n - RUN_WORDS + 1], allowed_edits(n))
-                        rows.append((doc, number, signed_hash(whole), signed_hash(b"\n" + whole), halves, runs))
+                        rows.append((doc, number, n, signed_hash(whole), signed_hash(b"\n" + whole), halves, runs))
                         start += n
             long = pa.int64()
             keys = pa.list_(long)
-            yield record_batch(rows, doc_id=long, line=long, hash=long, more=long, halves=keys, runs=keys)
+            yield record_batch(rows, doc_id=long, line=long, size=long, hash=long, more=long, halves=keys, runs=keys)
 
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    return known.mapInArrow(run, f"{LINE}, hash long, more long, halves array<long>, runs array<long>")
+    return known.mapInArrow(run, f"{LINE}, size long, hash long, more long, halves array<long>, runs array<long>")
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -264,17 +265,17 @@ def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def meeting_lines(lines: DataFrame, keys: str, copies: DataFrame) -> DataFrame:
-    """``key`` and ``at`` of each key that several different lines have, as a stored table.
+    """``key``, ``at`` and ``size`` of each line that shares a key with different lines, as a stored table.
 
     The keys alone are counted first, so the join that fetches their lines can be split at
     keys of very many lines and leaves out the many keys of one line only.
     """
-    keyed = lines.select("doc_id", "line", F.explode(keys).alias("key"))
+    keyed = lines.select("doc_id", "line", "size", F.explode(keys).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     # Tables of keys are small beside those of lines, so they are hashed rather than sorting both.
     found = keyed.join(shared.hint("shuffle_hash"), "key", "left_semi")
     found = found.join(copies.select("at.*"), ["doc_id", "line"], "left_anti")
-    return stored(found.select("key", F.struct("doc_id", "line").alias("at")), f"line_{keys}")
+    return stored(found.select("key", F.struct("doc_id", "line").alias("at"), "size"), f"line_{keys}")
 
 
 def near_repeats(docs: DataFrame, lines: DataFrame, copies: DataFrame) -> DataFrame:
@@ -284,8 +285,10 @@ def near_repeats(docs: DataFrame, lines: DataFrame, copies: DataFrame) -> DataFr
     """
     halves, runs = (meeting_lines(lines, keys, copies) for keys in ("halves", "runs"))
     # Counts that join their own rows are tables, so the join can be split at keys of very many lines.
-    firsts = runs.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = runs.groupBy("key").agg(F.min(F.struct("at", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
     runs = stored(runs.join(stored(firsts.drop("n"), "line_run_firsts"), "key"), "line_runs_with_firsts")
+    # Lines can't be near if their lengths differ by more than the edits allowed.
+    alike = lambda other: F.expr(f"abs(size - {other}) <= greatest(1, least(size, {other}) div {WORDS_AN_EDIT})")
 
     of = lambda rows, short: rows.select("at.*").distinct().withColumn("short", F.lit(short))
     places = stored(of(halves, True).union(of(runs, False)), "line_places")
@@ -294,13 +297,13 @@ def near_repeats(docs: DataFrame, lines: DataFrame, copies: DataFrame) -> DataFr
 
     # Most lines are near the first line of the group that they share most runs with; only the
     # others are compared with all earlier lines of their groups.
-    later = runs.where("first < at")
-    shared = later.groupBy("at", "first").agg(F.count("*").alias("n")).groupBy("at")
+    later = runs.where("first.at < at")
+    shared = later.where(alike("first.size")).groupBy("at", F.col("first.at").alias("first")).agg(F.count("*").alias("n")).groupBy("at")
     likely = shared.agg(F.max_by("first", "n").alias("earlier"))
     near = stored(verified(one_edit.union(likely).distinct(), texts), "line_near_firsts")
-    others = later.join(near, "at", "left_anti").select("key", "at")
-    partners = runs.select("key", F.col("at").alias("earlier"))
-    pairs = others.join(partners, "key").where("earlier < at").select("at", "earlier").distinct()
+    others = later.join(near, "at", "left_anti").select("key", "at", "size")
+    partners = runs.select("key", F.col("at").alias("earlier"), F.col("size").alias("earlier_size"))
+    pairs = others.join(partners, "key").where("earlier < at").where(alike("earlier_size")).select("at", "earlier").distinct()
     return near.union(verified(pairs, texts))
 
 

@@ -17,6 +17,7 @@ shared none of these, every such run of one of them would have an edit in it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -208,21 +209,37 @@ def word_edits(one: str, other: str) -> int | None:
     return edits if edits <= most else None
 
 
+def word_marks(words: list[bytes]) -> tuple[int, int]:
+    """128 bits of a long line, as two numbers: each word turns over the bit that its hash names.
+
+    An edit changes two bits at most.
+    """
+    marks = 0
+    if len(words) >= LONG_WORDS:
+        for word in words:
+            marks ^= 1 << (crc32(word) & 127)
+    half = 1 << 63
+    return (marks & 2 * half - 1) - half, (marks >> 64) - half
+
+
 def lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The words of the lines at ``places`` (``doc_id``, ``line``), joined by single spaces."""
+    """The words of the lines at ``places`` (``doc_id``, ``line``), joined by single spaces, and their ``word_marks``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, text, numbers in zip(*batch.columns):
                 lines = text.as_py().encode().split(b"\n")
-                words = {n: b" ".join(lines[n].split()).decode() for n in numbers.as_py() if n < len(lines)}
-                rows += [(doc.as_py(), n, line) for n, line in words.items()]
-            yield record_batch(rows, doc_id=pa.int64(), line=pa.int64(), words=pa.string())
+                for n in numbers.as_py():
+                    if n < len(lines):
+                        words = lines[n].split()
+                        rows.append((doc.as_py(), n, b" ".join(words).decode(), *word_marks(words)))
+            long = pa.int64()
+            yield record_batch(rows, doc_id=long, line=long, words=pa.string(), low=long, high=long)
 
     wanted = places.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(wanted, "doc_id")
-    return texts.mapInArrow(run, f"{LINE}, words string").dropDuplicates(["doc_id", "line"])
+    return texts.mapInArrow(run, f"{LINE}, words string, low long, high long").dropDuplicates(["doc_id", "line"])
 
 
 def one_edit_pairs(lines: DataFrame) -> DataFrame:
@@ -301,9 +318,14 @@ def near_repeats(docs: DataFrame, lines: DataFrame, copies: DataFrame) -> DataFr
     shared = later.where(alike("first.size")).groupBy("at", F.col("first.at").alias("first")).agg(F.count("*").alias("n")).groupBy("at")
     likely = shared.agg(F.max_by("first", "n").alias("earlier"))
     near = stored(verified(one_edit.union(likely).distinct(), texts), "line_near_firsts")
-    others = later.join(near, "at", "left_anti").select("key", "at", "size")
-    partners = runs.select("key", F.col("at").alias("earlier"), F.col("size").alias("earlier_size"))
-    pairs = others.join(partners, "key").where("earlier < at").where(alike("earlier_size")).select("at", "earlier").distinct()
+    marks = texts.select(F.struct("doc_id", "line").alias("at"), "low", "high")
+    others = stored(later.join(near, "at", "left_anti").select("key", "at", "size").join(marks, "at"), "line_others")
+    partners = runs.join(others.select("key").distinct(), "key", "left_semi").join(marks, "at")
+    partners = partners.select("key", *(F.col(name).alias(f"earlier_{name}") for name in ("at", "size", "low", "high")))
+    turned = "bit_count(low ^ earlier_low) + bit_count(high ^ earlier_high)"
+    few = F.expr(f"{turned} <= 2 * greatest(1, least(size, earlier_size) div {WORDS_AN_EDIT})")
+    pairs = others.join(partners, "key").where("earlier_at < at").where(alike("earlier_size") & few)
+    pairs = pairs.select("at", F.col("earlier_at").alias("earlier")).distinct()
     return near.union(verified(pairs, texts))
 
 

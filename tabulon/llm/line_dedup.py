@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.tables import free_name, record_batch, stored
+from tabulon.llm.tables import clear_shuffles, free_name, record_batch, stored
 from tabulon.sources.tables import read_table
 
 #: From so many words on, lines may differ; shorter ones must be equal.
@@ -301,6 +301,7 @@ def near_repeats(docs: DataFrame, lines: DataFrame, copies: DataFrame) -> DataFr
     ``lines`` has their half keys and run keys; ``copies`` are those that equal an earlier one.
     """
     halves, runs = (meeting_lines(lines, keys, copies) for keys in ("halves", "runs"))
+    clear_shuffles(docs.sparkSession)
     # Counts that join their own rows are tables, so the join can be split at keys of very many lines.
     firsts = runs.groupBy("key").agg(F.min(F.struct("at", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
     runs = stored(runs.join(stored(firsts.drop("n"), "line_run_firsts"), "key"), "line_runs_with_firsts")
@@ -310,6 +311,7 @@ def near_repeats(docs: DataFrame, lines: DataFrame, copies: DataFrame) -> DataFr
     of = lambda rows, short: rows.select("at.*").distinct().withColumn("short", F.lit(short))
     places = stored(of(halves, True).union(of(runs, False)), "line_places")
     texts = stored(lines_at(docs, places), "line_candidates")
+    clear_shuffles(docs.sparkSession)
     one_edit = one_edit_pairs(texts.join(places.where("short"), ["doc_id", "line"], "left_semi"))
 
     # Most lines are near the first line of the group that they share most runs with; only the
@@ -318,14 +320,17 @@ def near_repeats(docs: DataFrame, lines: DataFrame, copies: DataFrame) -> DataFr
     shared = later.where(alike("first.size")).groupBy("at", F.col("first.at").alias("first")).agg(F.count("*").alias("n")).groupBy("at")
     likely = shared.agg(F.max_by("first", "n").alias("earlier"))
     near = stored(verified(one_edit.union(likely).distinct(), texts), "line_near_firsts")
+    clear_shuffles(docs.sparkSession)
     marks = texts.select(F.struct("doc_id", "line").alias("at"), "low", "high")
+    marks = marks.join(runs.groupBy("at").agg(F.collect_set("key").alias("keys")), "at")
     others = stored(later.join(near, "at", "left_anti").select("key", "at", "size").join(marks, "at"), "line_others")
     partners = runs.join(others.select("key").distinct(), "key", "left_semi").join(marks, "at")
-    partners = partners.select("key", *(F.col(name).alias(f"earlier_{name}") for name in ("at", "size", "low", "high")))
+    partners = partners.select("key", *(F.col(name).alias(f"earlier_{name}") for name in ("at", "size", "low", "high", "keys")))
     turned = "bit_count(low ^ earlier_low) + bit_count(high ^ earlier_high)"
     few = F.expr(f"{turned} <= 2 * greatest(1, least(size, earlier_size) div {WORDS_AN_EDIT})")
-    pairs = others.join(partners, "key").where("earlier_at < at").where(alike("earlier_size") & few)
-    pairs = pairs.select("at", F.col("earlier_at").alias("earlier")).distinct()
+    once = F.expr("key = array_min(array_intersect(keys, earlier_keys))")  # lines may share many runs
+    pairs = others.join(partners, "key").where("earlier_at < at").where(alike("earlier_size") & few & once)
+    pairs = pairs.select("at", F.col("earlier_at").alias("earlier"))
     return near.union(verified(pairs, texts))
 
 
@@ -347,6 +352,7 @@ def repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     copies = lines.select("hash", "more", at.alias("at")).join(groups, ["hash", "more"]).where("at > first")
     copies = stored(copies.select("at", "first").distinct(), "line_copies")
     near = stored(near_repeats(docs, lines, copies), "near_lines")
+    clear_shuffles(docs.sparkSession)
     # A copy of a line that is near an earlier one repeats that as well.
     of_first = near.select(F.col("at").alias("first"), "earlier", "edits")
     equal = copies.join(of_first, "first", "left").select("at", F.coalesce("earlier", "first").alias("earlier"), F.coalesce("edits", F.lit(0)).alias("edits"))

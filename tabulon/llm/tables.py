@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabulon.sources.storage import run_path
 
@@ -21,6 +22,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def clear_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps whose results are stored.
+
+    Spark does so when the driver's garbage is collected, which on an idle driver may be
+    long after; meanwhile the files take up the executors' disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with as many underscores as it takes to differ from all columns of ``df``."""
     taken = {column.lower() for column in df.columns}

@@ -72,20 +72,26 @@ class TextEncoder:
     the ids of known parts are looked up.  A part made of letters, with or
     without punctuation after them, goes straight to the vocabulary's merges;
     any other through the whole pipeline.  Texts where a space meets other white
-    space are encoded whole.  Strings of special tokens are ordinary text.  The
-    memory for known parts is bounded; when it is full, it starts anew.
+    space are encoded whole, and so are those that spell out a special token: it
+    gets its own id, as by the library's default, or is ordinary text with
+    ``special_as_text``.  The memory for known parts is bounded; when it is full,
+    it starts anew.  Without ``dtype``, ids take 2 bytes if all of them fit, else 4.
     """
 
-    def __init__(self, tokenizer_path: str, dtype: str = "<u4"):
+    def __init__(self, tokenizer_path: str, dtype: str | None = "<u4", special_as_text: bool = False):
         from tokenizers import Tokenizer
 
-        self.dtype = np.dtype(dtype)
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        n_ids = max(self.tokenizer.get_vocab().values()) + 1
+        self.dtype = np.dtype(dtype or ("<u2" if n_ids <= 1 << 16 else "<u4"))
+        if n_ids - 1 > np.iinfo(self.dtype).max:
+            raise ValueError(f"ids up to {n_ids - 1} don't fit into {self.dtype}")
         self.normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         self.ascii_case = str.lower if self.normalize("A") == "a" else str
         self.alphabet = dict(enumerate(byte_alphabet()))
-        self.id_bytes = [i.tobytes() for i in np.arange(self.tokenizer.get_vocab_size(), dtype=self.dtype)]
+        self.id_bytes = [i.tobytes() for i in np.arange(n_ids, dtype=self.dtype)]
         self.line_end = self.encode_whole("\n")
         self.tails: dict[str, bytes] = {}
         # Whether a space belongs to the word after it.
@@ -108,6 +114,8 @@ class TextEncoder:
         if len(self.known) + len(self.firsts) + len(self.tails) > KNOWN_PARTS:
             for store in (self.known, self.firsts, self.tails):
                 store.clear()
+        if any(token in text for token in self.special):
+            return self.encode_whole(text)
         first, *parts = text.split(" ")
         try:
             return self.firsts[first] + b"".join(map(self.known.__getitem__, parts))
@@ -116,6 +124,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(tokenizer_path: str, dtype: str = "<u4") -> TextEncoder:
+def text_encoder(tokenizer_path: str, dtype: str | None = "<u4", special_as_text: bool = False) -> TextEncoder:
     """The encoder for a tokenizer file, kept for later tasks of the same worker process."""
-    return TextEncoder(tokenizer_path, dtype)
+    return TextEncoder(tokenizer_path, dtype, special_as_text)

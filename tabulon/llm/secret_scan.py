@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.llm.tables import stored
+
 MIN_CHARS = 16
 RUN = rf"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{{{MIN_CHARS},}}={{0,2}}"
 #: What leads to a value: the end of a credential's name, an equals sign or colon, a quote.
@@ -116,7 +118,8 @@ def train(findings: DataFrame, dictionary: list[str], seed: int = 7) -> Pipeline
         RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="onethird", seed=seed),
     ]
     labelled = findings.select("text", "source", F.col("label").cast("double").alias("label"))
-    rows = measured(candidates(labelled), dictionary)
+    # Every level of the trees reads the rows again; stored, they are found and measured once.
+    rows = stored(measured(candidates(labelled), dictionary), "secret_findings")
     return Pipeline(stages=stages).fit(rows)
 
 

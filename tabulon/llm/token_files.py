@@ -178,10 +178,12 @@ class TokenFile:
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID, dtype: str = "<u2"
+    docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID, dtype: str | None = None
 ) -> DataFrame:
     """Encode all documents and write them to files in ``folder`` in ascending ``doc_id`` order.
 
+    Ids are stored as ``dtype``, by default in 2 bytes if the vocabulary allows, else in 4.
+
     Returns the table of files: ``shard`` (its place in the order), ``path``,
     ``first_key`` and ``last_key`` (null if no document has a key), ``documents``
     and ``tokens``.  The file whose keys enclose a ``doc_id`` gives its ids through
@@ -193,7 +195,8 @@ def write_token_files(
     fields = [("shard", pa.int64()), ("path", pa.string()), *((name, pa.int64()) for name in counts)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(tokenizer_path, dtype), np.array([end_id], dtype).tobytes()
+        encoder = text_encoder(tokenizer_path, dtype)
+        end = np.array([end_id], encoder.dtype).tobytes()
         rows = (row for batch in batches for row in zip(*batch.columns))
         documents = ((key.as_py(), encoder.encode(text.as_py() or "") + end) for key, text in rows)
         first = next(documents, None)
@@ -201,7 +204,7 @@ def write_token_files(
             return
         shard = TaskContext.get().partitionId()
         path = f"{folder}/{shard:06d}-{uuid.uuid4().hex}.tok"
-        made = write_file(path, (d for part in ([first], documents) for d in part), dtype)
+        made = write_file(path, (d for part in ([first], documents) for d in part), encoder.dtype.str)
         yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, **made}], pa.schema(fields))
 
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

@@ -14,14 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm.tables import record_batch
 from tabulon.sources.tables import read_table
 
-#: URLs whose states are held at once.
+#: Bytes for the states of the URLs that are read in step; with more rules, fewer URLs are.
+STATE_BYTES = 16 << 20
 URLS_AT_ONCE = 4096
+#: A table of rules may hold this many; they go to every task.
+MAX_RULES = 100_000
+#: ASCII characters that end a word.
+SEPARATORS = [code for code in range(128) if not chr(code).isalnum()]
 
 
 @dataclass(frozen=True)
@@ -45,8 +50,32 @@ SITE_RULES = (
     SiteRule("allow", "com", "/fr/"),
     SiteRule("block", "com", "/de/"),
 )
-#: Other pages are blocked if one of these globs matches; ``*`` stands for any characters.
-BLOCKED_GLOBS = ("*cheap-pills*", "*casino*", "*free-money*", "*adult*", "*/login*", "*/cart*")
+#: Other pages are blocked if one of these globs matches: spam, and pages without prose.
+BLOCKED_GLOBS = tuple(
+    f"*^{words}^*"
+    for words in (
+        "casino", "poker", "slots", "betting", "payday-loans", "free-money", "cheap-pills", "viagra", "porn", "xxx",
+        "adult", "escort", "warez", "torrent", "login", "signin", "signup", "register", "cart", "checkout", "wp-admin",
+    )
+)
+
+
+def _few(table: DataFrame, *columns: str) -> list[Row]:
+    """The distinct rows of a table of rules, after a check that they are few enough for every task."""
+    rows = table.select(*columns).dropna().distinct().limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} rules")
+    return rows
+
+
+def site_rules(table: DataFrame) -> list[SiteRule]:
+    """The rules of a table with ``verdict`` (allow or block), ``host`` and ``path``; rows with a null are no rules."""
+    return sorted((SiteRule(*row) for row in _few(table, "verdict", "host", "path")), key=lambda rule: rule.text)
+
+
+def blocked_globs(table: DataFrame) -> list[str]:
+    """The globs of a table with the column ``glob``; nulls are no rules."""
+    return sorted(row.glob for row in _few(table, "glob"))
 
 
 class WildcardAutomaton:
@@ -54,46 +83,52 @@ class WildcardAutomaton:
 
     State i means that the characters before place i of the row of rules have
     been read.  ``*`` is a loop on its state, for hosts only over characters other
-    than ``/``.  Globs match whole texts.
+    than ``/``.  ``^`` is one ASCII character that is no letter or digit, or the start
+    or end of the text.  Globs match whole texts.
     """
 
     def __init__(self, globs: Sequence[str], host_stars: Sequence[bool]):
-        places: list[tuple[int, str]] = []  # place and character that leads to the next one
-        loops, host_loops, starts, self.ends = [], [], [], []
+        places: dict[str, list[int]] = {"/": [], "^": []}  # where each character leads on to the next place
+        loops, host_loops, starts, ends, accepted = [], [], [], [], []
         size = 0
         for glob, in_host in zip(globs, host_stars):
-            starts.append(size)
+            starts += [size, size + 1] if glob.lstrip("*").startswith("^") else [size]
             for number, part in enumerate(glob.split("*")):
                 if number:
                     (host_loops if in_host and number == 1 else loops).append(size)
                 for char in part:
-                    places.append((size, char))
+                    places.setdefault(char, []).append(size)
                     size += 1
-            self.ends.append(size)
+            accepted += [size - 1, size] if glob.rstrip("*").endswith("^") else [size]
+            ends.append(size)
             size += 1
         self.words = size // 64 + 1
-        self.first = self._mask(starts)
-        alphabet = sorted({char for _, char in places} | {"/"})
-        self.codes = {char: i + 2 for i, char in enumerate(alphabet)}  # 0: end of the text, 1: any other character
-        self.moves = np.zeros((len(alphabet) + 2, self.words), np.uint64)
-        self.stays = np.zeros_like(self.moves)
+        self.ends = np.array(ends, np.int64)
+        self.first, self.accepted = self._mask(starts), self._mask(accepted)
+        word_ends = self._mask(places.pop("^"))
+        # Codes of characters, 0: letters, digits and all beyond ASCII that no glob has, 1: such separators.
+        self.codes = {char: code for code, char in enumerate(sorted(places), 2)}
+        self.moves = np.zeros((len(places) + 2, self.words), np.uint64)
+        self.moves[1] = word_ends
         for char, code in self.codes.items():
-            self.moves[code] = self._mask([place for place, c in places if c == char])
-        self.stays[1:] = self._mask(loops) | self._mask(host_loops)
+            self.moves[code] = self._mask(places[char]) | (word_ends if ord(char) in SEPARATORS else np.uint64(0))
+        self.stays = np.tile(self._mask(loops) | self._mask(host_loops), (len(self.moves), 1))
         self.stays[self.codes["/"]] = self._mask(loops)
+        self.texts_at_once = int(np.clip(STATE_BYTES // (8 * self.words), 1, URLS_AT_ONCE))
 
     def _mask(self, places: Sequence[int]) -> np.ndarray:
         mask = np.zeros(self.words, np.uint64)
-        for place in places:
-            mask[place // 64] |= np.uint64(1 << place % 64)
+        at = np.array(places, np.uint64)
+        np.bitwise_or.at(mask, (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
         return mask
 
-    def match(self, texts: Sequence[str]) -> np.ndarray:
-        """For each text and glob, whether it matches."""
+    def hits(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the texts and globs that match each other, pair by pair; a pair can occur twice."""
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         order = np.argsort(-lengths, kind="stable")
         chars = np.frombuffer("".join(texts[i] for i in order).encode("utf-32-le", "surrogatepass"), np.uint32)
-        table = np.ones(int(chars.max(initial=0)) + 1 if len(chars) else 1, np.uint16)
+        table = np.zeros(max(128, int(chars.max(initial=0)) + 1), np.uint16)
+        table[SEPARATORS] = 1
         for char, code in self.codes.items():
             if ord(char) < len(table):
                 table[ord(char)] = code
@@ -110,9 +145,15 @@ class WildcardAutomaton:
             moved = moved << np.uint64(1)
             moved[:, 1:] |= carry[:, :-1]
             state[:active] = moved | now & self.stays[code]
+        state &= self.accepted
+        text, word = np.nonzero(state)
+        hit, bit = np.nonzero(np.unpackbits(state[text, word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+        return order[text[hit]], np.searchsorted(self.ends, 64 * word[hit] + bit)
+
+    def match(self, texts: Sequence[str]) -> np.ndarray:
+        """For each text and glob, whether it matches."""
         matched = np.zeros((len(texts), len(self.ends)), bool)
-        for i, end in enumerate(self.ends):
-            matched[order, i] = state[:, end // 64] >> np.uint64(end % 64) & np.uint64(1)
+        matched[self.hits(texts)] = True
         return matched
 
 
@@ -125,7 +166,9 @@ def judge_urls(
     with A to Z lower-cased; the path goes on up to ``?`` or ``#``.  Both are empty
     for null URLs and those without ``://``.  The longest site rule that fits
     decides and is named in ``rule``; else ``rule`` is null, and a page is blocked
-    if a glob of ``blocked`` matches host and path.  Repeated rows are judged
+    if a glob of ``blocked`` matches host and path: ``*`` stands for any characters,
+    ``^`` for the start or end of a word.  Rules can come from tables through
+    ``site_rules`` and ``blocked_globs``.  Repeated rows are judged
     alike; further columns are not looked at.
     """
     by_length = sorted(rules, key=lambda rule: -len(rule.text))
@@ -136,16 +179,18 @@ def judge_urls(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = WildcardAutomaton([*globs, *blocked], [*in_host, *[False] * len(blocked)])
         for whole in batches:
-            for start in range(0, whole.num_rows, URLS_AT_ONCE):
-                batch = whole.slice(start, URLS_AT_ONCE)
+            for start in range(0, whole.num_rows, automaton.texts_at_once):
+                batch = whole.slice(start, automaton.texts_at_once)
                 hosts, paths = (batch.column(name).to_pylist() for name in ("host", "path"))
-                matched = automaton.match([host + path for host, path in zip(hosts, paths)])
-                fits = matched[:, : len(globs)].reshape(len(hosts), -1, 2).any(2)
-                spam = matched[:, len(globs) :].any(1).tolist()
-                first = np.where(fits.any(1), fits.argmax(1), -1).tolist()
+                url, glob = automaton.hits([host + path for host, path in zip(hosts, paths)])
+                longest = np.full(len(hosts), len(texts))
+                on_site = glob < len(globs)
+                np.minimum.at(longest, url[on_site], glob[on_site] // 2)
+                spam = np.zeros(len(hosts), bool)
+                spam[url[~on_site]] = True
                 judged = [
-                    (texts[i], verdicts[i]) if i >= 0 else (None, "block" if bad else "allow")
-                    for i, bad in zip(first, spam)
+                    (texts[i], verdicts[i]) if i < len(texts) else (None, "block" if bad else "allow")
+                    for i, bad in zip(longest.tolist(), spam.tolist())
                 ]
                 made = record_batch(judged, rule=pa.string(), verdict=pa.string())
                 names = ["page_id", "host", "path", "rule", "verdict"]

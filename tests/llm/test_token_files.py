@@ -58,3 +58,17 @@ def test_file_of_another_kind(scratch):
 def test_perfect_hash_is_minimal(n):
     keys = np.unique(np.random.default_rng(n).integers(0, 2**63, n).astype(np.uint64))
     assert sorted(tf.PerfectHash.build(keys)(keys).tolist()) == list(range(len(keys)))
+
+
+def test_vocabulary_beyond_two_bytes(spark, tokenizer_dir, scratch):
+    """A tokenizer with 70,000 more tokens, made up for the test: ids take 4 bytes and come back whole."""
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    tokenizer.add_tokens([f"<{i}>" for i in range(70_000)])
+    path = f"{scratch}/large.json"
+    tokenizer.save(path)
+    text = "first <1> then <69999>"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    (file,) = tf.write_token_files(docs, path, f"{scratch}/large").collect()
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    assert max(ids) > 1 << 16
+    assert [found.tolist() for found in tf.TokenFile(file.path).get(1)] == [ids + [tf.END_ID]]

@@ -42,6 +42,8 @@ COMMON_RUNS, SAMPLE_DOCUMENTS = 2000, 4000
 SLICE_ROWS = 500
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
+#: Places for common runs, each at the one that its last 16 bits name.
+SLOTS = 1 << 16
 LINE = "doc_id long, line long"
 
 
@@ -67,26 +69,28 @@ def allowed_edits(words: int) -> int:
     return max(1, words // WORDS_AN_EDIT)
 
 
-def run_hashes(words: list[bytes], common: np.ndarray) -> np.ndarray:
+def run_hashes(words: list[bytes], common: np.ndarray | None = None) -> np.ndarray:
     """Hash of the run that starts at each word, as far as there are RUN_WORDS words left.
 
     Those of ``common`` runs are the greatest: a line sends its smallest hashes, so lines
     that only share common runs seldom meet.
     """
-    hashes = word_hashes(words)
+    hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
     count = max(0, len(words) - RUN_WORDS + 1)
     runs = np.zeros(count, np.uint64)
     for i in range(RUN_WORDS):
-        runs = runs * np.uint64(FACTOR) + hashes[i : i + count]
+        runs += hashes[i : i + count]
+        runs *= np.uint64(FACTOR)
+    runs ^= runs >> np.uint64(32)
+    runs *= np.uint64(FACTOR)
     runs >>= np.uint64(1)
-    if len(common) and count:
-        place = np.minimum(np.searchsorted(common, runs), len(common) - 1)
-        runs[common[place] == runs] |= np.uint64(1 << 63)
+    if common is not None:
+        runs[common[runs & np.uint64(SLOTS - 1)] == runs] |= np.uint64(1 << 63)
     return runs
 
 
 def common_runs(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most common runs in a bounded sample of documents.
+    """The most common runs in a bounded sample of documents, each in its slot; of two in one slot, one stays.
 
     They only change which runs lines send, never which lines are found.
     """
@@ -94,14 +98,17 @@ def common_runs(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch.column("text"):
-                runs = np.unique(run_hashes(text.as_py().encode().split(), np.empty(0, np.uint64)))
+                runs = np.unique(run_hashes(text.as_py().encode().split()))
                 yield pa.RecordBatch.from_pydict({"run": runs.view(np.int64)})
 
     every = max(1, docs.count() // SAMPLE_DOCUMENTS)
     sample = docs.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)).select("text")
     counts = sample.mapInArrow(run, "run long").groupBy("run").agg(F.count("*").alias("n")).where("n > 2")
     found = counts.orderBy(F.desc("n"), "run").limit(COMMON_RUNS).select("run").toArrow().column("run")
-    return np.sort(found.to_numpy().view(np.uint64))
+    runs = np.sort(found.to_numpy().view(np.uint64))
+    slots = np.full(SLOTS, ~np.uint64(0))
+    slots[runs & np.uint64(SLOTS - 1)] = runs
+    return slots
 
 
 def run_keys(runs: np.ndarray, edits: int) -> list[int]:

@@ -296,6 +296,8 @@ def meeting_lines(lines: DataFrame, keys: str, copies: DataFrame) -> DataFrame:
     """
     keyed = lines.select("doc_id", "line", "size", F.explode(keys).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = stored(shared, f"line_{keys}_shared")
+    clear_shuffles(lines.sparkSession)
     # Tables of keys are small beside those of lines, so they are hashed rather than sorting both.
     found = keyed.join(shared.hint("shuffle_hash"), "key", "left_semi")
     found = found.join(copies.select("at.*"), ["doc_id", "line"], "left_anti")

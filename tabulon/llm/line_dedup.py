@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.tables import clear_shuffles, free_name, record_batch, stored
+from tabulon.llm.tables import clear_shuffles, free_name, record_batch, stored, stored_meanwhile
 from tabulon.sources.tables import read_table
 
 #: From so many words on, lines may differ; shorter ones must be equal.
@@ -304,13 +304,11 @@ def meeting_lines(lines: DataFrame, keys: str, copies: DataFrame) -> DataFrame:
     return stored(found.select("key", F.struct("doc_id", "line").alias("at"), "size"), f"line_{keys}")
 
 
-def near_repeats(docs: DataFrame, lines: DataFrame, copies: DataFrame) -> DataFrame:
+def near_repeats(docs: DataFrame, halves: DataFrame, runs: DataFrame) -> DataFrame:
     """Lines that are a few edits away from an earlier one: their place, that of the earlier line, ``edits``.
 
-    ``lines`` has their half keys and run keys; ``copies`` are those that equal an earlier one.
+    ``halves`` and ``runs`` are the ``meeting_lines`` by half keys and by run keys.
     """
-    halves, runs = (meeting_lines(lines, keys, copies) for keys in ("halves", "runs"))
-    clear_shuffles(docs.sparkSession)
     # Counts that join their own rows are tables, so the join can be split at keys of very many lines.
     firsts = runs.groupBy("key").agg(F.min(F.struct("at", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
     runs = stored(runs.join(stored(firsts.drop("n"), "line_run_firsts"), "key"), "line_runs_with_firsts")
@@ -354,13 +352,15 @@ def repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     documents without ``doc_id``, are left alone.  Rows that share a ``doc_id`` count as
     one document.  Null texts have no lines.
     """
-    lines = stored(line_keys(docs, near_words), "line_keys")
     at = F.struct("doc_id", "line")
-    groups = lines.groupBy("hash", "more").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
-    groups = stored(groups.drop("n"), "equal_lines")
-    copies = lines.select("hash", "more", at.alias("at")).join(groups, ["hash", "more"]).where("at > first")
-    copies = stored(copies.select("at", "first").distinct(), "line_copies")
-    near = stored(near_repeats(docs, lines, copies), "near_lines")
+    with stored_meanwhile(line_keys(docs, near_words), "line_keys") as lines:
+        groups = lines.groupBy("hash", "more").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
+        groups = stored(groups.drop("n"), "equal_lines")
+        copies = lines.select("hash", "more", at.alias("at")).join(groups, ["hash", "more"]).where("at > first")
+        copies = stored(copies.select("at", "first").distinct(), "line_copies")
+        halves, runs = (meeting_lines(lines, keys, copies) for keys in ("halves", "runs"))
+    clear_shuffles(docs.sparkSession)
+    near = stored(near_repeats(docs, halves, runs), "near_lines")
     clear_shuffles(docs.sparkSession)
     # A copy of a line that is near an earlier one repeats that as well.
     of_first = near.select(F.col("at").alias("first"), "earlier", "edits")

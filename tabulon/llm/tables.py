@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.sources.storage import run_path
+from tabulon.sources.storage import remove_run, run_path
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -22,6 +23,20 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """Like ``stored``, but the table's files go at the end of the block.
+
+    What has to outlast the block must be stored by then.
+    """
+    path = run_path(df.sparkSession, job)
+    df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        remove_run(df.sparkSession, path)
+
+
 def clear_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps whose results are stored.
 

@@ -73,6 +73,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_run(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself got from ``run_path`` and wrote."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``; empty if it does not exist."""
     fs, hpath = _fs_and_path(spark, path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from tabulon.llm import line_dedup
+from tabulon.sources.storage import job_path, list_subfolders
 
 
 def edit_distance(a: list, b: list) -> int:
@@ -99,3 +100,10 @@ def test_odd_documents_keep_rows_and_columns(odd_documents):
 def test_no_documents(no_documents):
     assert line_dedup.repeated_lines(no_documents).count() == 0
     assert line_dedup.remove_repeated_lines(no_documents).count() == 0
+
+
+def test_keys_of_all_lines_go_when_used(spark):
+    docs = spark.createDataFrame([(1, "one two three four five"), (2, "one two three four six")], "doc_id long, text string")
+    found = line_dedup.repeated_lines(docs)
+    assert list_subfolders(spark, job_path(spark, "line_keys")) == []
+    assert [(r.doc_id, r.edits) for r in found.collect()] == [(2, 1)]

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.sources.storage import remove_run, run_path
+from tabulon.sources.storage import passing_run, run_path
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -29,12 +29,9 @@ def stored_meanwhile(df: DataFrame, job: str) -> Iterator[DataFrame]:
 
     What has to outlast the block must be stored by then.
     """
-    path = run_path(df.sparkSession, job)
-    df.write.parquet(path)
-    try:
+    with passing_run(df.sparkSession, job) as path:
+        df.write.parquet(path)
         yield df.sparkSession.read.schema(df.schema).parquet(path)
-    finally:
-        remove_run(df.sparkSession, path)
 
 
 def clear_shuffles(spark: SparkSession) -> None:

@@ -13,6 +13,8 @@ import datetime as _dt
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -73,10 +75,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_run(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller itself got from ``run_path`` and wrote."""
-    fs, hpath = _fs_and_path(spark, path)
-    fs.delete(hpath, True)
+@contextmanager
+def passing_run(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new run folder of ``job`` that goes, with what was written there, at the end of the block."""
+    path = run_path(spark, job)
+    try:
+        yield path
+    finally:
+        fs, hpath = _fs_and_path(spark, path)
+        fs.delete(hpath, True)
 
 
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
